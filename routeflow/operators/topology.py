@@ -121,10 +121,12 @@ def routers(live: DataFrame) -> DataFrame:
 
 def neighbors(live: DataFrame) -> DataFrame:
     """Sorted distinct out-neighbours of every router; empty when it has none."""
-    out = live.groupBy("src").agg(F.sort_array(F.collect_set("dst")).alias("neighbors"))
+    out = live.groupBy(F.col("src").alias("router")).agg(
+        F.sort_array(F.collect_set("dst")).alias("neighbors")
+    )
     return (
         routers(live)
-        .join(out, routers(live)["router"] == out["src"], "left")
+        .join(out, "router", "left")
         .select(
             "router",
             F.coalesce(F.col("neighbors"), F.array().cast("array<string>")).alias("neighbors"),
@@ -182,29 +184,43 @@ def exclude_routers(live: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
-def apply_score_updates(link_scores: DataFrame, score_updates: DataFrame) -> DataFrame:
-    """One current row per link endpoint after later score writes.
+SCORE_FIELDS = ["link_status_score", "total_score", "cost"]
 
-    Per key ``(linkid, pe_name)`` and per field, the latest write whose value
-    is not NULL wins; the original table counts as older than every update,
-    and ties go to the greater value. ``updated_at`` is the key's latest update.
-    """
-    fields = ["link_status_score", "total_score", "cost"]
+
+def score_writes(link_scores: DataFrame, score_updates: DataFrame | None = None) -> DataFrame:
+    """Score writes in one shape: the original table as tier 0, updates as tier 1."""
     base = link_scores.select(
-        "linkid", "pe_name", *fields,
+        "linkid", "pe_name", *SCORE_FIELDS,
         F.lit(0).alias("_tier"), F.lit(None).cast("timestamp").alias("updated_at"),
     )
+    if score_updates is None:
+        return base
     upd = score_updates.select(
-        "linkid", "pe_name", *fields, F.lit(1).alias("_tier"), "updated_at"
+        "linkid", "pe_name", *SCORE_FIELDS, F.lit(1).alias("_tier"), "updated_at"
     )
-    writes = base.unionByName(upd)
+    return base.unionByName(upd)
+
+
+def resolve_score_writes(writes: DataFrame) -> DataFrame:
+    """One current row per link endpoint from its writes.
+
+    Per key ``(linkid, pe_name)`` and per field, the latest write whose value
+    is not NULL wins; tier 0 (the original table) is older than every update,
+    and ties go to the greater value. ``updated_at`` is the key's latest
+    update, NULL when it has none. Repeated writes change nothing.
+    """
     aggs = [
         F.max(
             F.when(F.col(f).isNotNull(), F.struct(F.col("_tier"), F.col("updated_at"), F.col(f).alias("v")))
         ).alias(f)
-        for f in fields
+        for f in SCORE_FIELDS
     ]
     out = writes.groupBy("linkid", "pe_name").agg(*aggs, F.max("updated_at").alias("updated_at"))
     return out.select(
-        "linkid", "pe_name", *[F.col(f"{f}.v").alias(f) for f in fields], "updated_at"
+        "linkid", "pe_name", *[F.col(f"{f}.v").alias(f) for f in SCORE_FIELDS], "updated_at"
     )
+
+
+def apply_score_updates(link_scores: DataFrame, score_updates: DataFrame) -> DataFrame:
+    """The link score table with later endpoint score writes applied."""
+    return resolve_score_writes(score_writes(link_scores, score_updates))

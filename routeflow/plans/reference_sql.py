@@ -1,0 +1,6 @@
+"""DuckDB SQL stating what some queries return, used to test them.
+
+Each constant reads the input tables registered as views under their names.
+"""
+
+ORACLES: dict[str, str] = {}
