@@ -12,7 +12,7 @@ whole-stage code generation with no Python in the hot path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reasons a line fails to parse, in the order they are checked.
@@ -35,48 +35,60 @@ _NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?NaN$"
 REPORT_FIELDS = ["driverId", "timeStamp", "longitude", "latitude", "status"]
 
 
-def _is_integer(text: Column) -> Column:
-    return text.rlike(_INTEGER) & text.try_cast("long").isNotNull()
+def with_report(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """``df`` plus the typed report columns and ``error``.
 
-
-def _is_number(text: Column) -> Column:
-    return text.rlike(_NUMBER) & text.try_cast("double").isNotNull()
-
-
-def parse_report(value: Column) -> Column:
-    """Parse a binary or string report line into a struct.
-
-    Fields: ``driverId, timeStamp, longitude, latitude, status, error``.
+    The line is split once, each field trimmed and typed once, and the
+    checks read those columns: the steps are separate projections so that no
+    intermediate value is recomputed for every output column.
     """
+    keep = [F.col(c) for c in df.columns]
+    value = F.col(value_col)
     text = value.cast("string")
-    parts = F.split(text, FIELD_SEPARATOR, -1)
-    f = [F.trim(F.get(parts, i)) for i in range(5)]
+    step1 = df.select(
+        *keep,
+        F.split(text, FIELD_SEPARATOR, -1).alias("_parts"),
+        F.is_valid_utf8(text).alias("_utf8"),
+    )
+    step2 = step1.select(
+        *keep,
+        "_utf8",
+        F.size("_parts").alias("_n"),
+        *[F.trim(F.get(F.col("_parts"), i)).alias(f"_f{i}") for i in range(5)],
+    )
+    f = [F.col(f"_f{i}") for i in range(5)]
+    step3 = step2.select(
+        *keep,
+        "_utf8",
+        "_n",
+        F.col("_f4").alias("_status"),
+        f[0].try_cast("long").alias("_id"),
+        f[1].try_cast("long").alias("_ts"),
+        f[2].try_cast("double").alias("_lon"),
+        f[3].try_cast("double").alias("_lat"),
+        f[0].rlike(_INTEGER).alias("_id_ok"),
+        f[1].rlike(_INTEGER).alias("_ts_ok"),
+        (f[2].rlike(_NUMBER) & f[3].rlike(_NUMBER)).alias("_xy_ok"),
+    )
     error = (
         F.when(value.isNull(), F.lit("missing_fields"))
-        .when(~F.is_valid_utf8(text), F.lit("bad_encoding"))
-        .when(F.size(parts) < 5, F.lit("missing_fields"))
-        .when(~_is_integer(f[0]), F.lit("bad_id"))
-        .when(~_is_integer(f[1]), F.lit("bad_timestamp"))
-        .when(~(_is_number(f[2]) & _is_number(f[3])), F.lit("bad_coordinate"))
-        .when(F.length(f[4]) == 0, F.lit("empty_status"))
-    )
-    ok = error.isNull()
-    return F.struct(
-        F.when(ok, f[0].try_cast("long")).alias("driverId"),
-        F.when(ok, f[1].try_cast("long")).alias("timeStamp"),
-        F.when(ok, f[2].try_cast("double")).alias("longitude"),
-        F.when(ok, f[3].try_cast("double")).alias("latitude"),
-        F.when(ok, f[4]).alias("status"),
-        error.alias("error"),
+        .when(~F.col("_utf8"), F.lit("bad_encoding"))
+        .when(F.col("_n") < 5, F.lit("missing_fields"))
+        .when(~F.col("_id_ok") | F.col("_id").isNull(), F.lit("bad_id"))
+        .when(~F.col("_ts_ok") | F.col("_ts").isNull(), F.lit("bad_timestamp"))
+        .when(~F.col("_xy_ok") | F.col("_lon").isNull() | F.col("_lat").isNull(), F.lit("bad_coordinate"))
+        .when(F.length("_status") == 0, F.lit("empty_status"))
     )
-
-
-def with_report(df, value_col: str = "value"):
-    """``df`` plus the parsed report columns and ``error``."""
-    parsed = df.withColumn("_report", parse_report(F.col(value_col)))
-    return parsed.select(
-        *[c for c in df.columns],
-        *[F.col(f"_report.{c}").alias(c) for c in REPORT_FIELDS + ["error"]],
+    step4 = step3.select("*", error.alias("error"))
+    ok = F.col("error").isNull()
+    return step4.select(
+        *keep,
+        F.when(ok, F.col("_id")).alias("driverId"),
+        F.when(ok, F.col("_ts")).alias("timeStamp"),
+        F.when(ok, F.col("_lon")).alias("longitude"),
+        F.when(ok, F.col("_lat")).alias("latitude"),
+        F.when(ok, F.col("_status")).alias("status"),
+        "error",
     )
 
 

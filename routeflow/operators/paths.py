@@ -37,7 +37,7 @@ BROADCAST_EDGE_ROWS = 2_000_000
 ROUTE_FIELDS = ["cost", "hops", "path", "links"]
 
 
-def _settle(df: DataFrame, *measures) -> tuple[DataFrame, dict]:
+def settle(df: DataFrame, *measures) -> tuple[DataFrame, dict]:
     """Materialize a round into the reliable checkpoint folder.
 
     The checkpoint cuts the lineage, so round k does not replay rounds
@@ -95,7 +95,7 @@ def relax(
     keys = list(keys)
     group = keys + ["dest"]
     scoped = scope is not None
-    edge_df, edge_stats = _settle(
+    edge_df, edge_stats = settle(
         edges.select(*graph_keys, "src", "dst", "linkid", F.col("cost").cast("long").alias("cost"), *edge_columns)
     )
     if edge_stats["rows"] <= BROADCAST_EDGE_ROWS:
@@ -122,7 +122,7 @@ def relax(
         start = start.unionByName(holes)
 
     fresh = F.sum("_new").alias("fresh")
-    best, stats = _settle(_reduce(start, group, scoped), fresh)
+    best, stats = settle(_reduce(start, group, scoped), fresh)
     rounds = 0
     while (stats["fresh"] or 0) > 0:
         rounds += 1
@@ -146,7 +146,7 @@ def relax(
             *([F.lit(0).alias("_scope")] if scoped else []),
         )
         merged = best.withColumn("_new", F.lit(0)).unionByName(cand)
-        best, stats = _settle(_reduce(merged, group, scoped), fresh)
+        best, stats = settle(_reduce(merged, group, scoped), fresh)
 
     return best.where(F.col("cost").isNotNull()).select(*group, *ROUTE_FIELDS)
 
