@@ -81,15 +81,18 @@ def with_report(df: DataFrame, value_col: str = "value") -> DataFrame:
     )
     step4 = step3.select("*", error.alias("error"))
     ok = F.col("error").isNull()
-    return step4.select(
-        *keep,
+    report = F.struct(
         F.when(ok, F.col("_id")).alias("driverId"),
         F.when(ok, F.col("_ts")).alias("timeStamp"),
         F.when(ok, F.col("_lon")).alias("longitude"),
         F.when(ok, F.col("_lat")).alias("latitude"),
         F.when(ok, F.col("_status")).alias("status"),
-        "error",
+        F.col("error"),
     )
+    # Emitting the fields through a one-row generator keeps later filters on
+    # them (``error IS NULL``) above the parse: pushed below it, the optimizer
+    # would inline the whole parse into the filter and run it again.
+    return step4.select(*keep, F.inline(F.array(report)))
 
 
 def report_text(sep: str) -> Column:

@@ -33,11 +33,19 @@ def parse_telemetry(feed: DataFrame) -> DataFrame:
     return parsed.select(*RECORD_ID, *T.REPORT_FIELDS, "error")
 
 
-def valid_reports(feed: DataFrame, extra: tuple[str, ...] = ("kafka_ts",)) -> DataFrame:
-    """Valid reports, once per record: ``RECORD_ID + extra + report fields``."""
+def valid_reports(
+    feed: DataFrame, extra: tuple[str, ...] = ("kafka_ts",), once: bool = True
+) -> DataFrame:
+    """Valid reports: ``RECORD_ID + extra + report fields``.
+
+    With ``once`` each record appears once. Results that a repeated delivery
+    cannot change (a maximum, a latest row) pass ``once=False`` and save the
+    deduplication shuffle.
+    """
     cols = list(dict.fromkeys(RECORD_ID + list(extra)))
     parsed = T.with_report(feed.select(*cols, "value"))
-    return parsed.where(F.col("error").isNull()).select(*cols, *T.REPORT_FIELDS).distinct()
+    valid = parsed.where(F.col("error").isNull()).select(*cols, *T.REPORT_FIELDS)
+    return valid.distinct() if once else valid
 
 
 def quarantine_bad_reports(feed: DataFrame) -> DataFrame:
@@ -81,19 +89,30 @@ def late_reports(valid: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     landing in one task it runs as a two-level scan: arrivals are cut into
     ``bucket_seconds`` time buckets, the running maximum is taken inside each
     (driver, bucket), and the maxima of earlier buckets come from a second,
-    much smaller scan over one row per (driver, bucket).
+    much smaller scan over one row per (driver, bucket). The large side is
+    partitioned once, by (driver, bucket), and checkpointed after its window
+    so that the per-bucket branch does not parse the feed again.
+
+    Repeated deliveries may be passed in: a copy has the same event time as
+    the record, so it never makes the record late; the output is made
+    distinct at the end.
     """
-    rows = valid.select(*RECORD_ID, "kafka_ts", "driverId", "timeStamp").withColumn(
-        "_bucket", F.floor(F.unix_micros("kafka_ts") / (bucket_seconds * 1_000_000)).cast("long")
-    )
-    inside = Window.partitionBy("driverId", "_bucket").orderBy(*ARRIVAL).rowsBetween(
-        Window.unboundedPreceding, -1
+    bucket = F.floor(F.unix_micros("kafka_ts") / (bucket_seconds * 1_000_000)).cast("long")
+    rows = valid.select(*RECORD_ID, "kafka_ts", "driverId", "timeStamp").withColumn("_bucket", bucket)
+    cell = Window.partitionBy("driverId", "_bucket")
+    inside = cell.orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select(
+        "*",
+        F.max("timeStamp").over(inside).alias("_prev_in_bucket"),
+        F.max("timeStamp").over(cell).alias("_bucket_max"),
     )
-    rows = rows.withColumn("_prev_in_bucket", F.max("timeStamp").over(inside))
-    per_bucket = rows.groupBy("driverId", "_bucket").agg(F.max("timeStamp").alias("_bucket_max"))
+    # Both branches below read these narrow rows: materialize them once
+    # instead of scanning and parsing the feed twice.
+    rows = rows.checkpoint(eager=True)
+    per_bucket = rows.select("driverId", "_bucket", "_bucket_max").distinct()
     before = Window.partitionBy("driverId").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_prev_buckets", F.max("_bucket_max").over(before)).select(
-        "driverId", "_bucket", "_prev_buckets"
+    per_bucket = per_bucket.select(
+        "driverId", "_bucket", F.max("_bucket_max").over(before).alias("_prev_buckets")
     )
     joined = rows.join(per_bucket, ["driverId", "_bucket"])
     newer = F.greatest("_prev_in_bucket", "_prev_buckets")
@@ -107,6 +126,7 @@ def late_reports(valid: DataFrame, bucket_seconds: int = 60) -> DataFrame:
             "newer_ts",
             (F.col("newer_ts") - F.col("timeStamp")).alias("lag_ms"),
         )
+        .distinct()
     )
 
 

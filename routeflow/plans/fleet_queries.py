@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from routeflow.functions import telemetry as T
 from routeflow.operators import fleet
-from routeflow.sources import keyed_table, log, topic
+from routeflow.sources import log, topic
 from routeflow.sources.tables import read_table, stream_glob
 from routeflow.schemas import CAR_LOG, SCORE_UPDATES
 from routeflow.session import scratch_dir
@@ -50,15 +50,15 @@ def dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.latest_by_key(fleet.valid_reports(_feed(spark, data_dir)))
+    return fleet.latest_by_key(fleet.valid_reports(_feed(spark, data_dir), once=False))
 
 
 def latest_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.latest_by_event_time(fleet.valid_reports(_feed(spark, data_dir)))
+    return fleet.latest_by_event_time(fleet.valid_reports(_feed(spark, data_dir), once=False))
 
 
 def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.late_reports(fleet.valid_reports(_feed(spark, data_dir)))
+    return fleet.late_reports(fleet.valid_reports(_feed(spark, data_dir), once=False))
 
 
 def key_value_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
