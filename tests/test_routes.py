@@ -247,3 +247,31 @@ def test_score_updates_latest_non_null_wins(spark):
         ("1", "B"): (0, 5, 3, None),
         ("2", "C"): (None, None, 4, t1),
     }
+
+
+def test_alternate_route_job_with_nothing_unhealthy(spark, tmp_dir):
+    scores = scores_from_edges(spark, [("1", "A", "B", 3), ("2", "B", "C", 1)])
+    out = routing.alternate_route_job(spark, scores, f"{tmp_dir}/routes", f"{tmp_dir}/alts", 5)
+    assert out.count() == 0
+    assert out.columns == [f.name for f in routing_schema()]
+    current = routing.read_route_table(spark, f"{tmp_dir}/routes", routing.ROUTE_TABLE_KEY)
+    assert {(r.sourceRouter, r.destRouter, r.date) for r in current.collect()} == {
+        ("A", "B", 5), ("B", "C", 5), ("A", "C", 5)
+    }
+
+
+def routing_schema():
+    from routeflow.schemas import ALTERNATE_ROUTE_TABLE
+
+    return ALTERNATE_ROUTE_TABLE.fields
+
+
+def test_route_table_upserts_without_deleting(spark, tmp_dir):
+    first = scores_from_edges(spark, [("1", "A", "B", 3), ("2", "B", "C", 1)])
+    second = scores_from_edges(spark, [("1", "A", "B", 3)])
+    table = f"{tmp_dir}/routes"
+    routing.current_route_job(spark, first, table, 1)
+    routing.current_route_job(spark, second, table, 2)
+    routing.current_route_job(spark, second, table, 2)
+    rows = {(r.sourceRouter, r.destRouter): r.date for r in routing.read_route_table(spark, table, routing.ROUTE_TABLE_KEY).collect()}
+    assert rows == {("A", "B"): 2, ("B", "C"): 1, ("A", "C"): 1}
