@@ -162,6 +162,14 @@ def approx_active_drivers(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
     return valid.groupBy(hour).agg(F.approx_count_distinct("driverId", rsd).alias("drivers"))
 
 
+def status_by_hour(valid: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival and exact status: valid reports and distinct drivers."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("kafka_ts") / 3600) * 3600).alias("hour")
+    return valid.groupBy(hour, "status").agg(
+        F.count(F.lit(1)).alias("reports"), F.count_distinct("driverId").alias("drivers")
+    )
+
+
 def report_delay_quantiles(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per topic: exact report count and approximate delay percentiles.
 

@@ -32,7 +32,7 @@ from routeflow.session import work_root
 
 # Edge tables up to this many rows are broadcast to the frontier join; larger
 # ones are joined with a shuffle.
-BROADCAST_EDGE_ROWS = 2_000_000
+BROADCAST_EDGE_ROWS = 1_000_000
 
 ROUTE_FIELDS = ["cost", "hops", "path", "links"]
 

@@ -140,6 +140,27 @@ def symmetrize_edges(live: DataFrame) -> DataFrame:
     return pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
+def router_degrees(live: DataFrame) -> DataFrame:
+    """Per router: distinct live links out and in, out-neighbours, unhealthy out-links."""
+    links = live.select("linkid", "src", "dst", is_unhealthy(F.col("total_score")).alias("bad"))
+    out = links.groupBy(F.col("src").alias("router")).agg(
+        F.count_distinct("linkid", "dst").alias("out_links"),
+        F.count_distinct("dst").alias("out_neighbors"),
+        F.count_distinct(F.when(F.col("bad"), F.struct("linkid", "dst"))).alias("unhealthy_out"),
+    )
+    inn = links.groupBy(F.col("dst").alias("router")).agg(
+        F.count_distinct("linkid", "src").alias("in_links")
+    )
+    both = routers(live).join(out, "router", "left").join(inn, "router", "left")
+    return both.select(
+        "router",
+        *[
+            F.coalesce(c, F.lit(0)).cast("long").alias(c)
+            for c in ["out_links", "in_links", "out_neighbors", "unhealthy_out"]
+        ],
+    )
+
+
 def are_adjacent(requests: DataFrame, live: DataFrame) -> DataFrame:
     """Whether a direct live edge joins each request's source to its destination."""
     reqs = requests.select("request_id", "src", "dst").distinct()

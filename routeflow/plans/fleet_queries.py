@@ -42,7 +42,10 @@ def parse_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.quarantine_bad_reports(_feed(spark, data_dir))
+    """Store the records that fail parsing in their own folder and read them back."""
+    out = scratch_dir(spark, "quarantine")
+    fleet.quarantine_bad_reports(_feed(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +77,10 @@ def approx_active_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.approx_active_drivers(parsed.where(F.col("error").isNull()))
 
 
+def status_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.status_by_hour(fleet.valid_reports(_feed(spark, data_dir)))
+
+
 def report_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.report_delay_quantiles(fleet.valid_reports(_feed(spark, data_dir)))
 

@@ -59,6 +59,10 @@ def symmetrize_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return topology.symmetrize_edges(_live(spark, data_dir))
 
 
+def router_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topology.router_degrees(_live(spark, data_dir))
+
+
 def are_adjacent(spark: SparkSession, data_dir: str) -> DataFrame:
     return topology.are_adjacent(read_table(spark, data_dir, "route_requests"), _live(spark, data_dir))
 

@@ -431,6 +431,19 @@ MONITOR_LOG = """SELECT shard, count(*)::BIGINT AS records,
 RETAIN_LOG = f"""SELECT shard, seq, ingest_ts, key, value FROM car_log
 WHERE ingest_ts >= TIMESTAMPTZ '{RETAIN_AS_OF}+00' - INTERVAL 1 HOUR"""
 
+ROUTER_DEGREES = f"""WITH {EDGES_CTE},
+d AS (SELECT DISTINCT linkid, src, dst, (total_score IS NOT NULL AND total_score > 10) AS bad FROM live)
+SELECT r.router,
+  (SELECT count(DISTINCT (linkid, dst)) FROM d WHERE d.src = r.router)::BIGINT AS out_links,
+  (SELECT count(DISTINCT (linkid, src)) FROM d WHERE d.dst = r.router)::BIGINT AS in_links,
+  (SELECT count(DISTINCT dst) FROM d WHERE d.src = r.router)::BIGINT AS out_neighbors,
+  (SELECT count(DISTINCT (linkid, dst)) FROM d WHERE d.src = r.router AND bad)::BIGINT AS unhealthy_out
+FROM routers r"""
+STATUS_BY_HOUR = f"""WITH {VALID_FEED_CTE}
+SELECT date_trunc('hour', kafka_ts AT TIME ZONE 'UTC') AS hour, status, count(*)::BIGINT AS reports,
+       count(DISTINCT driverId)::BIGINT AS drivers
+FROM valid GROUP BY ALL"""
+
 # Query name -> the SQL above that states its result.
 ORACLES: dict[str, str] = {
     "link_edges": LINK_EDGES,
@@ -486,4 +499,6 @@ ORACLES: dict[str, str] = {
     "upsert_keyed_table": UPSERT_KEYED_TABLE,
     "monitor_log": MONITOR_LOG,
     "retain_log": RETAIN_LOG,
+    "router_degrees": ROUTER_DEGREES,
+    "status_by_hour": STATUS_BY_HOUR,
 }
