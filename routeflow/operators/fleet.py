@@ -27,10 +27,17 @@ STATE_ORDER = ["written_at", "batch_id"]
 
 # --- topic records -----------------------------------------------------------
 
-def parse_telemetry(feed: DataFrame) -> DataFrame:
-    """Every record typed into a report, or flagged with the failing check."""
+def parse_telemetry(feed: DataFrame, strict: bool = False) -> DataFrame:
+    """Every record typed into a report, or flagged with the failing check.
+
+    With ``strict`` a line that fails parsing fails the job instead.
+    """
     parsed = T.with_report(feed.select(*RECORD_ID, "value"))
-    return parsed.select(*RECORD_ID, *T.REPORT_FIELDS, "error")
+    out = parsed.select(*RECORD_ID, *T.REPORT_FIELDS, "error")
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("unparseable report line: "), F.col("error")))
+        out = out.withColumn("error", F.when(F.col("error").isNotNull(), failure).cast("string"))
+    return out
 
 
 def valid_reports(

@@ -275,3 +275,31 @@ def test_route_table_upserts_without_deleting(spark, tmp_dir):
     routing.current_route_job(spark, second, table, 2)
     rows = {(r.sourceRouter, r.destRouter): r.date for r in routing.read_route_table(spark, table, routing.ROUTE_TABLE_KEY).collect()}
     assert rows == {("A", "B"): 2, ("B", "C"): 1, ("A", "C"): 1}
+
+
+def test_keep_unroutable_pairs(spark):
+    scores = scores_from_edges(spark, SIX, unhealthy=[("3", "B")])
+    live = routing.live_graph(scores)
+    rows = reroute.alternate_routes(paths.all_pairs_routes(live), live, keep_unroutable=True).collect()
+    assert len(rows) == 6 and sum(r.alt_cost is None for r in rows) == 2
+
+
+def test_drawn_costs_repeat_per_build(spark):
+    live = routing.live_graph(scores_from_edges(spark, SIX, unhealthy=[("3", "B")]))
+    costs = [r.cost for r in routing.drawn_costs(live, 1).collect()]
+    assert all(1 <= c <= 50 for c in costs)
+    one = routing.routes_with_drawn_costs(live, 1)
+    again = routing.routes_with_drawn_costs(live, 1)
+    assert sorted(one.collect()) == sorted(again.collect())
+    assert {r.kind for r in one.collect()} <= {"current", "alternate"}
+
+
+def test_feasibility_flags(spark):
+    scores = scores_from_edges(spark, SIX, unhealthy=[("3", "B")])
+    live = routing.live_graph(scores)
+    alts = reroute.alternate_routes(paths.all_pairs_routes(live), live)
+    rows = {r.id: r for r in routing.reroute_feasibility(alts, live, 0, max_cost_increase=0.2).collect()}
+    # B->E: 14 -> 20 is more than 20% dearer; A->E: 24 -> 25 is not.
+    assert rows["3_A_E"].latencyCriteria and not rows["3_B_E"].latencyCriteria
+    assert all(r.bwCriteria and r.pktRateCriteria for r in rows.values())
+    assert all(r.isFeasible == (r.latencyCriteria and r.bwCriteria and r.pktRateCriteria) for r in rows.values())

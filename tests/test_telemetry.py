@@ -130,3 +130,45 @@ def test_keyed_table_reads(spark):
     again = fleet.read_keyed_table(compact)
     # NaN != NaN, so compare the rows as text.
     assert sorted(map(repr, again.collect())) == sorted(map(repr, fleet.read_keyed_table(state).collect()))
+
+
+def test_strict_parse_fails_on_bad_line(spark):
+    import pytest
+
+    good = fleet.parse_telemetry(feed(spark, ["7,1,1,1,a"]), strict=True)
+    assert good.first().error is None
+    with pytest.raises(Exception, match="unparseable report line"):
+        fleet.parse_telemetry(feed(spark, ["7,1,1,1,a", "7,1"]), strict=True).collect()
+
+
+def test_parse_runs_once_per_row_and_prunes_columns(spark, tmp_dir):
+    path = f"{tmp_dir}/feed"
+    feed(spark, ["7,1,1,1,a", "bad"]).write.parquet(path)
+    from routeflow.schemas import CAR_FEED
+
+    rows = spark.read.schema(CAR_FEED).parquet(path)
+    valid = fleet.valid_reports(rows, once=False)
+    plan = valid._jdf.queryExecution().executedPlan().toString()
+    # The line is split in one place only, and the scan reads no key column.
+    assert plan.count("split(") == 1
+    assert "key:binary" not in plan
+
+
+def test_random_reports_round_trip(spark):
+    import random
+
+    rnd = random.Random(7)
+    statuses = ["busy", "Busy", "available", "beschäftigt", "off-duty", "a b", "x "]
+    rows = []
+    for i in range(300):
+        lon = rnd.choice([rnd.uniform(-180, 180), 0.0001, -0.0, 1e20, float("nan")])
+        rows.append((rnd.randint(-2**63, 2**63 - 1), rnd.randint(0, 2**41), lon, rnd.uniform(-90, 90), rnd.choice(statuses)))
+    reports = spark.createDataFrame(rows, "driverId long, timeStamp long, longitude double, latitude double, status string")
+    for encode in (fleet.encode_telemetry, fleet.topic_records):
+        parsed = T.with_report(encode(reports).select(F.col("driverId").alias("id"), "value"))
+        bad = parsed.where(
+            F.col("error").isNotNull() | (F.col("driverId") != F.col("id"))
+        ).count()
+        assert bad == 0
+        back = parsed.select("driverId", "timeStamp", "longitude", "latitude", "status")
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, reports.collect()))
