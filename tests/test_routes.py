@@ -303,3 +303,12 @@ def test_feasibility_flags(spark):
     assert rows["3_A_E"].latencyCriteria and not rows["3_B_E"].latencyCriteria
     assert all(r.bwCriteria and r.pktRateCriteria for r in rows.values())
     assert all(r.isFeasible == (r.latencyCriteria and r.bwCriteria and r.pktRateCriteria) for r in rows.values())
+
+
+def test_drawn_cost_routes_match_dijkstra(spark):
+    live = routing.live_graph(scores_from_edges(spark, SIX, unhealthy=[("3", "B")]))
+    drawn = routing.drawn_costs(live, 4)
+    edges = [(r.linkid, r.src, r.dst, r.cost) for r in drawn.collect()]
+    want = {k: (v[0], "::".join(v[2])) for k, v in best_routes(edges).items()}
+    rows = routing.routes_with_drawn_costs(live, 4).where("kind = 'current'").collect()
+    assert {(r.sourceRouter, r.destRouter): (r.cost, r.path) for r in rows} == want

@@ -172,3 +172,28 @@ def test_random_reports_round_trip(spark):
         assert bad == 0
         back = parsed.select("driverId", "timeStamp", "longitude", "latitude", "status")
         assert sorted(map(repr, back.collect())) == sorted(map(repr, reports.collect()))
+
+
+def test_append_log_shards_by_key(spark, tmp_dir):
+    from routeflow.sources import log
+
+    reports = spark.createDataFrame(
+        [(i % 7, 1000 + i, 0.5, 1.5, "busy") for i in range(40)],
+        "driverId long, timeStamp long, longitude double, latitude double, status string",
+    )
+    recs = fleet.log_records(reports, "2026-03-09 01:30:00", shards=3)
+    log.append(recs, f"{tmp_dir}/log")
+    log.append(recs, f"{tmp_dir}/log")
+    stored = spark.read.parquet(f"{tmp_dir}/log")
+    assert stored.count() == 80
+    shards = {}
+    for r in stored.collect():
+        hour = int(dt.datetime(2026, 3, 9, 1, 30, tzinfo=dt.timezone.utc).timestamp()) // 3600
+        assert 0 <= r.shard < 3 and r.ingest_hour == hour
+        shards.setdefault(bytes(r.key), set()).add(r.shard)
+    assert all(len(s) == 1 for s in shards.values())
+    decoded = fleet.decode_telemetry(
+        stored.select(F.col("shard"), F.monotonically_increasing_id().alias("seq"),
+                      F.current_timestamp().alias("ingest_ts"), "key", "value")
+    )
+    assert decoded.where("error IS NOT NULL OR key_driver != driverId").count() == 0
