@@ -80,7 +80,6 @@ def relax(
     edge_condition=None,
     scope: DataFrame | None = None,
     max_rounds: int = 100_000,
-    label: str = "relax",
 ) -> DataFrame:
     """Best routes from the seed rows over ``edges`` until nothing improves.
 
@@ -151,7 +150,7 @@ def relax(
     return best.where(F.col("cost").isNotNull()).select(*group, *ROUTE_FIELDS)
 
 
-def routes_from(sources: DataFrame, edges: DataFrame, label: str = "routes") -> DataFrame:
+def routes_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Best routes from every router in ``sources(router)`` over ``edges``.
 
     ``edges`` are collapsed ``(src, dst, linkid, cost)``. One row per reachable
@@ -165,19 +164,19 @@ def routes_from(sources: DataFrame, edges: DataFrame, label: str = "routes") ->
         F.array(F.col("router")).alias("path"),
         F.array().cast("array<string>").alias("links"),
     )
-    out = relax(seeds, edges, ["source"], label=label)
+    out = relax(seeds, edges, ["source"])
     return out.where(F.col("source") != F.col("dest"))
 
 
-def all_pairs_routes(live: DataFrame, label: str = "all-pairs") -> DataFrame:
+def all_pairs_routes(live: DataFrame) -> DataFrame:
     """Best route between every ordered pair of routers joined by live edges."""
-    return routes_from(topology.routers(live), topology.graph_edges(live), label)
+    return routes_from(topology.routers(live), topology.graph_edges(live))
 
 
 def shortest_paths(live: DataFrame, source: str) -> DataFrame:
     """Best route from ``source`` to every router it reaches over live edges."""
     start = topology.routers(live).where(F.col("router") == F.lit(source))
-    return routes_from(start, topology.graph_edges(live), "single-source")
+    return routes_from(start, topology.graph_edges(live))
 
 
 def matrix_edges(adjacency: DataFrame) -> DataFrame:
@@ -211,7 +210,7 @@ def matrix_shortest_paths(adjacency: DataFrame, source: int = 0) -> DataFrame:
         F.array(F.lit(source).cast("int")).alias("path"),
         F.array().cast("array<string>").alias("links"),
     )
-    out = relax(start, edges, ["graph_id"], graph_keys=["graph_id"], label="matrix")
+    out = relax(start, edges, ["graph_id"], graph_keys=["graph_id"])
     return out.where(F.col("dest") != F.lit(source)).select(
         "graph_id",
         "dest",

@@ -152,14 +152,14 @@ def route_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def routes_avoiding_unhealthy(live: DataFrame) -> DataFrame:
     """Best routes when every unhealthy edge is removed at once."""
     healthy = live.where(~topology.is_unhealthy(F.col("total_score")))
-    return paths.routes_from(topology.routers(healthy), topology.graph_edges(healthy), "healthy")
+    return paths.routes_from(topology.routers(healthy), topology.graph_edges(healthy))
 
 
 def routes_avoiding_maintenance(live: DataFrame, maintenance: DataFrame, as_of) -> DataFrame:
     """Best routes with links and routers under open maintenance removed."""
     tickets = topology.open_tickets(maintenance, as_of)
     left = topology.exclude_routers(topology.exclude_links(live, tickets), tickets)
-    return paths.routes_from(topology.routers(left), topology.graph_edges(left), "maintenance")
+    return paths.routes_from(topology.routers(left), topology.graph_edges(left))
 
 
 def route_lookup(requests: DataFrame, routes: DataFrame) -> DataFrame:

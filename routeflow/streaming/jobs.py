@@ -36,7 +36,7 @@ def wait(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _start(writer, trigger: dict | None) -> StreamingQuery:
+def start_query(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
@@ -57,7 +57,7 @@ def count_batches(stream: DataFrame, counts_dir: str, checkpoint: str, trigger:
             _batch_dir(counts_dir, batch_id)
         )
 
-    return _start(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger)
+    return start_query(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger)
 
 
 def read_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def ingest_to_table(
             parsed.unpersist()
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
+    return start_query(writer, trigger)
 
 
 def read_driver_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -215,7 +215,7 @@ def relay_to_log(
         log.shard_of(F.col("key"), shards).alias("shard"),
         log.ingest_hour(F.col("ingest_ts")).alias("ingest_hour"),
     )
-    main = _start(
+    main = start_query(
         records.writeStream.format("parquet")
         .partitionBy("ingest_hour", "shard")
         .option("path", log_dir)
@@ -225,7 +225,7 @@ def relay_to_log(
     bad = parsed.where(F.col("error").isNotNull()).select(
         *fleet.RECORD_ID, "kafka_ts", "key", "value", "error"
     )
-    side = _start(
+    side = start_query(
         bad.writeStream.format("parquet")
         .option("path", quarantine_dir)
         .option("checkpointLocation", f"{checkpoint}/quarantine"),
@@ -250,7 +250,7 @@ def monitor_log(
             F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("payload_bytes"),
         ).write.mode("overwrite").parquet(_batch_dir(counts_dir, batch_id))
 
-    return _start(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger)
+    return start_query(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger)
 
 
 def read_shard_totals(spark: SparkSession, counts_dir: str) -> DataFrame:
@@ -267,7 +267,7 @@ def to_files(
     stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder as it arrives."""
-    return _start(
+    return start_query(
         stream.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint),
         trigger,
     )
@@ -275,4 +275,4 @@ def to_files(
 
 def to_console(stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
     """Print a stream as it arrives (the ``msg is`` tap of a topic)."""
-    return _start(stream.writeStream.format("console").option("truncate", "false"), trigger)
+    return start_query(stream.writeStream.format("console").option("truncate", "false"), trigger)

@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 from routeflow.plans import fleet_queries
-from routeflow.plans.reference_sql import EXACT_ACTIVE_DRIVERS, REPORT_DELAYS
+from routeflow.plans.result_sql import EXACT_ACTIVE_DRIVERS, REPORT_DELAYS
 from tests import oracle
 from tests.conftest import data_dir
 

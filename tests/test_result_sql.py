@@ -1,9 +1,9 @@
-"""Every query with reference SQL returns the same rows as DuckDB does."""
+"""Every query with result SQL returns the same rows as DuckDB does."""
 
 import pytest
 
 from routeflow.plans import fleet_queries, network_queries
-from routeflow.plans.reference_sql import ORACLES
+from routeflow.plans.result_sql import ORACLES
 from tests import oracle
 from tests.conftest import data_dir
 
