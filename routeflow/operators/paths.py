@@ -79,6 +79,7 @@ def relax(
     edge_columns: Sequence[str] = (),
     edge_condition=None,
     scope: DataFrame | None = None,
+    settled: DataFrame | None = None,
     max_rounds: int = 100_000,
 ) -> DataFrame:
     """Best routes from the seed rows over ``edges`` until nothing improves.
@@ -88,6 +89,8 @@ def relax(
     edge_condition: optional function ``(frontier, edge) -> Column`` that
         further restricts which edges a frontier row may take.
     scope: optional ``keys + [dest]``; only these groups may hold routes.
+    settled: optional routes shaped like ``seeds`` that start among the best
+        rows but are not expanded (they are known to lead nowhere new).
     Raises if the routes have not settled after ``max_rounds`` rounds.
     """
     spark = seeds.sparkSession
@@ -107,6 +110,8 @@ def relax(
         F.col("links").cast("array<string>").alias("links"),
     ]
     start = seeds.select(*group, *route_cols, F.lit(1).alias("_new"))
+    if settled is not None:
+        start = start.unionByName(settled.select(*group, *route_cols, F.lit(0).alias("_new")))
     if scoped:
         start = start.withColumn("_scope", F.lit(0))
         holes = scope.select(*group).distinct().select(
@@ -156,7 +161,10 @@ def routes_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     ``edges`` are collapsed ``(src, dst, linkid, cost)``. One row per reachable
     ``(source, dest)`` with ``source != dest``.
     """
-    seeds = sources.select(
+    # Each source's zero-length route is settled from the start (no route
+    # back to it can be better), and its one-hop routes form the first
+    # frontier, which saves the round that would only expand the sources.
+    selves = sources.select(
         F.col("router").alias("source"),
         F.col("router").alias("dest"),
         F.lit(0).cast("long").alias("cost"),
@@ -164,7 +172,15 @@ def routes_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
         F.array(F.col("router")).alias("path"),
         F.array().cast("array<string>").alias("links"),
     )
-    out = relax(seeds, edges, ["source"])
+    first = sources.join(edges, sources["router"] == edges["src"]).select(
+        F.col("router").alias("source"),
+        F.col("dst").alias("dest"),
+        F.col("cost").cast("long").alias("cost"),
+        F.lit(1).alias("hops"),
+        F.array(F.col("router"), F.col("dst")).alias("path"),
+        F.array(F.col("linkid")).alias("links"),
+    )
+    out = relax(first, edges, ["source"], settled=selves)
     return out.where(F.col("source") != F.col("dest"))
 
 
