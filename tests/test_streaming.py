@@ -92,3 +92,54 @@ def test_stream_queries_on_tables(spark):
     from routeflow.operators import fleet
 
     assert relayed.count() == fleet.valid_reports(valid).count()
+
+
+def test_streaming_reroute_restarts_from_checkpoint(spark, tmp_dir):
+    from routeflow.operators import paths, reroute, topology
+    from routeflow.plans import routing
+    from routeflow.schemas import LINK_SCORES, SCORE_UPDATES
+    from routeflow.streaming import reroute as stream_reroute
+
+    base = spark.createDataFrame(
+        [("1", "A", 0, 0, 1), ("1", "B", 0, 0, 1), ("2", "B", 0, 0, 1), ("2", "C", 0, 0, 1),
+         ("3", "A", 0, 0, 5), ("3", "C", 0, 0, 5)],
+        LINK_SCORES,
+    )
+    src = os.path.join(tmp_dir, "updates")
+    t = dt.datetime(2026, 3, 2, 1)
+    batches = [
+        [(t, "1", "A", None, 12, None)],
+        [(t + dt.timedelta(hours=1), "2", "B", None, 14, None), (t, "1", "A", None, 3, None)],
+    ]
+    out = os.path.join(tmp_dir, "run")
+    applied = []
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCORE_UPDATES).coalesce(1).write.parquet(os.path.join(src, f"b{n}"))
+        applied += rows
+        updates = spark.readStream.schema(SCORE_UPDATES).parquet(src + "/*/*.parquet")
+        q = stream_reroute.streaming_reroute(
+            spark, updates, base, f"{out}/scores", f"{out}/routes", f"{out}/alts", f"{out}/ck"
+        )
+        jobs.wait(q)
+        got = {
+            (r.linkid, r.linkSrc, r.linkDst, r.sourceRouter, r.destRouter): (r.alt_cost, r.alt_path)
+            for r in stream_reroute.read_newest(spark, f"{out}/alts").collect()
+        }
+        live = routing.live_graph(topology.apply_score_updates(base, spark.createDataFrame(applied, SCORE_UPDATES)))
+        want = {
+            (r.linkid, r.linkSrc, r.linkDst, r.sourceRouter, r.destRouter): (r.alt_cost, "::".join(r.alt_path))
+            for r in reroute.alternate_routes(paths.all_pairs_routes(live), live).collect()
+        }
+        assert got == want and got
+    # A restart with nothing new changes nothing.
+    q = stream_reroute.streaming_reroute(
+        spark, spark.readStream.schema(SCORE_UPDATES).parquet(src + "/*/*.parquet"), base,
+        f"{out}/scores", f"{out}/routes", f"{out}/alts", f"{out}/ck",
+    )
+    jobs.wait(q)
+    again = {
+        (r.linkid, r.linkSrc, r.linkDst, r.sourceRouter, r.destRouter): (r.alt_cost, r.alt_path)
+        for r in stream_reroute.read_newest(spark, f"{out}/alts").collect()
+    }
+    assert again == got
+    assert spark.read.parquet(f"{out}/scores").select("write_id").distinct().count() == 3
