@@ -312,3 +312,15 @@ def test_drawn_cost_routes_match_dijkstra(spark):
     want = {k: (v[0], "::".join(v[2])) for k, v in best_routes(edges).items()}
     rows = routing.routes_with_drawn_costs(live, 4).where("kind = 'current'").collect()
     assert {(r.sourceRouter, r.destRouter): (r.cost, r.path) for r in rows} == want
+
+
+def test_relaxation_raises_instead_of_returning_partial_routes(spark):
+    live = routing.live_graph(scores_from_edges(spark, SIX))
+    edges = topology.graph_edges(live)
+    seeds = topology.routers(live).where("router = 'A'").select(
+        F.col("router").alias("source"), F.col("router").alias("dest"),
+        F.lit(0).cast("long").alias("cost"), F.lit(0).alias("hops"),
+        F.array("router").alias("path"), F.array().cast("array<string>").alias("links"),
+    )
+    with pytest.raises(RuntimeError, match="did not settle"):
+        paths.relax(seeds, edges, ["source"], max_rounds=1)

@@ -143,3 +143,14 @@ def test_streaming_reroute_restarts_from_checkpoint(spark, tmp_dir):
     }
     assert again == got
     assert spark.read.parquet(f"{out}/scores").select("write_id").distinct().count() == 3
+
+
+def test_read_topic_subscribes_to_named_topics(spark):
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.001")
+    feed = spark.read.parquet(f"{d}/car_feed.parquet")
+    topics = sorted(r.topic for r in feed.select("topic").distinct().collect())
+    one = fleet_queries.read_topic(spark, d, topics=[topics[-1]])
+    assert one.count() == feed.where(F.col("topic") == topics[-1]).count()
+    assert {r.topic for r in one.select("topic").distinct().collect()} == {topics[-1]}
