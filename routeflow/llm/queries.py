@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeflow.llm import language, quality_model, quality_rules, secret_scan, token_counts
+from routeflow.llm import embedding_links, language, packing, quality_model, quality_rules, secret_scan, token_counts
+from routeflow.session import scratch_dir
 from routeflow.sources.tables import table_path
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -63,3 +64,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_model.score(docs, model).select(
         "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate links and groups of all embeddings; the smallest id of a group is kept."""
+    found = embedding_links.near_duplicates(read(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in sequences of 1024 tokens."""
+    pieces = packing.token_pieces(read(spark, data_dir, "documents"), token_counts.tokenizer_file(BYTE_BPE), end_token=2)
+    path = scratch_dir(spark, "pieces")
+    pieces.write.parquet(path)
+    return packing.pack(spark.read.parquet(path))
