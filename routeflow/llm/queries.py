@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeflow.llm import embedding_links, language, packing, quality_model, quality_rules, secret_scan, token_counts
+from routeflow.llm import embedding_links, language, ngram_join, packing, quality_model, quality_rules, secret_scan, token_counts
 from routeflow.session import scratch_dir
 from routeflow.sources.tables import table_path
 
@@ -78,3 +78,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_dir(spark, "pieces")
     pieces.write.parquet(path)
     return packing.pack(spark.read.parquet(path))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.similar_documents(read(spark, data_dir, "documents"), words=3, percent=90)
