@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeflow.llm import embedding_links, language, ngram_join, packing, quality_model, quality_rules, secret_scan, token_counts
+from routeflow.llm import embedding_links, language, ngram_join, packing, quality_model, quality_rules, secret_scan, segment_sampling, token_counts
 from routeflow.session import scratch_dir
 from routeflow.sources.tables import table_path
 
 BYTE_BPE = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +84,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return ngram_join.similar_documents(read(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two different sampled segmentations of every document."""
+    return segment_sampling.sample_segmentations(read(spark, data_dir, "documents"), token_counts.tokenizer_file(PIECES))

@@ -149,3 +149,16 @@ def redact(text: str | None, mark: str = "[secret]") -> str | None:
     return "".join([*parts, text[at:]])
 
 
+def redact_documents(df: DataFrame, text_col: str = "text", size_col: str = "n_chars") -> DataFrame:
+    """The same rows and columns with secrets replaced and the text's length brought up to date."""
+    at, size = df.columns.index(text_col), df.columns.index(size_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [redact(t) for t in batch.column(at).to_pylist()]
+            columns = batch.columns
+            columns[at] = pa.array(texts, batch.schema.field(at).type)
+            columns[size] = pa.array([None if t is None else len(t) for t in texts], batch.schema.field(size).type)
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+
+    return df.mapInArrow(run, df.schema)
