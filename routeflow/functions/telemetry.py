@@ -26,11 +26,12 @@ ERRORS = [
 ]
 
 FIELD_SEPARATOR = ","
+# ``\z`` is the very end of a field; ``$`` would also match before a last line break.
 # Separator of the re-encoded log payload.
 LOG_SEPARATOR = ", "
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?NaN$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z|^[+-]?NaN\z"
 
 REPORT_FIELDS = ["driverId", "timeStamp", "longitude", "latitude", "status"]
 

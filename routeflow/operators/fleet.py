@@ -13,6 +13,7 @@ shuffle instead of landing in one task whole.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,17 +42,21 @@ def parse_telemetry(feed: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def valid_reports(
-    feed: DataFrame, extra: tuple[str, ...] = ("kafka_ts",), once: bool = True
+    feed: DataFrame,
+    extra: Sequence[str] = ("kafka_ts",),
+    once: bool = True,
+    fields: Sequence[str] = tuple(T.REPORT_FIELDS),
 ) -> DataFrame:
-    """Valid reports: ``RECORD_ID + extra + report fields``.
+    """Valid reports: ``RECORD_ID + extra + fields`` of the report.
 
-    With ``once`` each record appears once. Results that a repeated delivery
+    With ``once`` each record appears once; name only the fields needed, since
+    all of them are shuffled for it. Results that a repeated delivery
     cannot change (a maximum, a latest row) pass ``once=False`` and save the
     deduplication shuffle.
     """
     cols = list(dict.fromkeys(RECORD_ID + list(extra)))
     parsed = T.with_report(feed.select(*cols, "value"))
-    valid = parsed.where(F.col("error").isNull()).select(*cols, *T.REPORT_FIELDS)
+    valid = parsed.where(F.col("error").isNull()).select(*cols, *fields)
     return valid.distinct() if once else valid
 
 
@@ -140,7 +145,7 @@ def late_reports(valid: DataFrame, bucket_seconds: int = 60) -> DataFrame:
 def key_value_mismatch(valid_with_key: DataFrame) -> DataFrame:
     """Valid reports whose record key is missing or names another driver."""
     key_text = F.col("key").cast("string")
-    key_id = F.when(key_text.rlike(r"^[+-]?[0-9]+$"), key_text.try_cast("long"))
+    key_id = F.when(key_text.rlike(r"^[+-]?[0-9]+\z"), key_text.try_cast("long"))
     problem = F.when(F.col("key").isNull(), F.lit("missing_key")).when(
         key_id.isNull() | (key_id != F.col("driverId")), F.lit("different_key")
     )
@@ -253,14 +258,14 @@ def topic_records(reports: DataFrame) -> DataFrame:
 def log_records(
     reports: DataFrame, ingest_time: _dt.datetime | str, shards: int = log.DEFAULT_SHARDS
 ) -> DataFrame:
-    """Log records of the reports, with their shard and ingest hour."""
+    """Log records of the reports, with their shard and time of appending."""
     enc = encode_telemetry(reports)
     return enc.select(
         "driverId",
         "key",
         "value",
         log.shard_of(F.col("key"), shards).alias("shard"),
-        log.ingest_hour(F.lit(ingest_time).cast("timestamp")).alias("ingest_hour"),
+        F.lit(ingest_time).cast("timestamp").alias("ingest_ts"),
     )
 
 

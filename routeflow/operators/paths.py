@@ -80,7 +80,7 @@ def relax(
     edge_condition=None,
     scope: DataFrame | None = None,
     settled: DataFrame | None = None,
-    max_rounds: int = 100_000,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """Best routes from the seed rows over ``edges`` until nothing improves.
 
@@ -91,7 +91,7 @@ def relax(
     scope: optional ``keys + [dest]``; only these groups may hold routes.
     settled: optional routes shaped like ``seeds`` that start among the best
         rows but are not expanded (they are known to lead nowhere new).
-    Raises if the routes have not settled after ``max_rounds`` rounds.
+    The rounds end by themselves; with ``max_rounds`` set, taking more raises.
     """
     spark = seeds.sparkSession
     keys = list(keys)
@@ -130,7 +130,7 @@ def relax(
     rounds = 0
     while (stats["fresh"] or 0) > 0:
         rounds += 1
-        if rounds > max_rounds:
+        if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"routes did not settle within {max_rounds} rounds")
         f = best.where(F.col("_new") == 1).alias("f")
         e = edge_df.alias("e")

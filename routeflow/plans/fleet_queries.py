@@ -65,11 +65,11 @@ def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_value_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.key_value_mismatch(fleet.valid_reports(_feed(spark, data_dir), extra=("key",)))
+    return fleet.key_value_mismatch(fleet.valid_reports(_feed(spark, data_dir), extra=("key",), fields=["driverId"]))
 
 
 def driver_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.driver_report_counts(fleet.valid_reports(_feed(spark, data_dir)))
+    return fleet.driver_report_counts(fleet.valid_reports(_feed(spark, data_dir), fields=["driverId"]))
 
 
 def approx_active_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +78,11 @@ def approx_active_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.status_by_hour(fleet.valid_reports(_feed(spark, data_dir)))
+    return fleet.status_by_hour(fleet.valid_reports(_feed(spark, data_dir), fields=["driverId", "status"]))
 
 
 def report_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.report_delay_quantiles(fleet.valid_reports(_feed(spark, data_dir)))
+    return fleet.report_delay_quantiles(fleet.valid_reports(_feed(spark, data_dir), fields=["timeStamp"]))
 
 
 def read_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +128,8 @@ def append_log(
         fleet.read_keyed_table(read_table(spark, data_dir, "driver_state")), t, shards
     )
     out = scratch_dir(spark, "log")
-    log.append(records, out)
-    return spark.read.parquet(out).select("driverId", "key", "value", "shard", "ingest_hour")
+    log.append(records, out, ["driverId"])
+    return log.read_log(spark, out).select("driverId", "key", "value", "shard", "ingest_hour")
 
 
 def retain_log(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_RETAIN_AS_OF) -> DataFrame:
@@ -176,14 +176,26 @@ def ingest_event_time_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relay_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_dir(spark, "relay")
-    main, side = jobs.relay_to_log(
-        spark, _feed_stream(spark, data_dir), f"{run}/log", f"{run}/quarantine", f"{run}/checkpoint"
-    )
-    jobs.wait(main)
-    jobs.wait(side)
-    return spark.read.parquet(f"{run}/log").select(
-        "src_topic", "src_partition", "src_offset", "key", "value", "shard"
-    )
+    jobs.wait(jobs.relay_to_log(spark, _feed_stream(spark, data_dir), f"{run}/log", f"{run}/quarantine", f"{run}/checkpoint"))
+    return log.read_log(spark, f"{run}/log").select(*jobs.SOURCE_ID, "key", "value", "shard")
+
+
+def monitor_several_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relay each topic to a log of its own, then count these and the stored log in one stream."""
+    run = scratch_dir(spark, "logs")
+    logs = {"car_log": stream_glob(data_dir, "car_log")}
+    for number, row in enumerate(_feed(spark, data_dir).select("topic").distinct().orderBy("topic").collect()):
+        out = f"{run}/topic-{number}"
+        jobs.wait(jobs.relay_to_log(spark, _feed_stream(spark, data_dir, [row.topic]), f"{out}/log", f"{out}/bad", f"{out}/checkpoint"))
+        logs[f"topic/{row.topic}"] = f"{out}/log/*/*/*"
+    jobs.wait(jobs.count_logs(log.read_logs_stream(spark, logs), f"{run}/counts", f"{run}/checkpoint"))
+    return jobs.read_log_totals(spark, f"{run}/counts")
+
+
+def batch_counts_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "topic-counts")
+    jobs.wait(jobs.count_batches(_feed_stream(spark, data_dir), f"{run}/counts", f"{run}/checkpoint", by=("topic",)))
+    return jobs.read_counts(spark, f"{run}/counts", by=("topic",))
 
 
 def monitor_log(spark: SparkSession, data_dir: str) -> DataFrame:

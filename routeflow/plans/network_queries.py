@@ -172,8 +172,10 @@ def connected_routers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    routes = paths.all_pairs_routes(_live(spark, data_dir))
-    return routing.route_lookup(read_table(spark, data_dir, "route_requests"), routes)
+    requests, live = read_table(spark, data_dir, "route_requests"), _live(spark, data_dir)
+    asked = requests.select(F.col("src").alias("router")).distinct()
+    sources = topology.routers(live).join(asked, "router", "left_semi")
+    return routing.route_lookup(requests, paths.routes_from(sources, topology.graph_edges(live)))
 
 
 def routes_avoiding_unhealthy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,10 +183,10 @@ def edge_route_load(live: DataFrame, routes: DataFrame) -> DataFrame:
     edges = live.groupBy("linkid", "src", "dst").agg(
         F.max(topology.is_unhealthy(F.col("total_score"))).alias("unhealthy")
     )
+    # A best route never rides an edge twice, so its hops need no deduplication.
     load = (
         reroute.route_hops(routes)
         .select("source", "dest", "linkid", F.col("hop_src").alias("src"), F.col("hop_dst").alias("dst"))
-        .distinct()
         .groupBy("linkid", "src", "dst")
         .agg(F.count(F.lit(1)).alias("routes"))
     )
@@ -231,7 +231,7 @@ def route_hop_histogram(routes: DataFrame) -> DataFrame:
     )
 
 
-def connected_routers(live: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def connected_routers(live: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Connected parts of the live network, edge direction ignored.
 
     Min-label propagation: every router starts with its own name and takes
@@ -251,7 +251,7 @@ def connected_routers(live: DataFrame, max_rounds: int = 100_000) -> DataFrame:
         if not (obs.get["fresh"] or 0):
             break
         rounds += 1
-        if rounds > max_rounds:
+        if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"components did not settle within {max_rounds} rounds")
         sent = labels.where(F.col("_new") == 1).join(adj, labels["router"] == adj["src"]).select(
             F.col("dst").alias("router"), F.col("label").alias("offer")

@@ -41,6 +41,22 @@ CAR_LOG = _s(
     ("value", BinaryType()),
 )
 
+# The log as its writers store it: records, their topic position if they came
+# from one, and the folder columns.
+LOG_TABLE = StructType(
+    [
+        *CAR_LOG.fields,
+        *_s(
+            ("driverId", LongType()),
+            ("src_topic", StringType()),
+            ("src_partition", IntegerType()),
+            ("src_offset", LongType()),
+            ("batch_id", LongType()),
+            ("ingest_hour", LongType()),
+        ).fields,
+    ]
+)
+
 # Keyed table of each driver's latest report, one write batch per batch_id.
 DRIVER_STATE = _s(
     ("driverId", LongType()),

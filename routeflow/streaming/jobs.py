@@ -13,6 +13,7 @@ Pass ``{"processingTime": "5 seconds"}`` for a long-running job.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from routeflow.sources import keyed_table, log
 from routeflow.session import path_exists
 
 AVAILABLE_NOW = {"availableNow": True}
-DEDUP_WATERMARK = "1 hour"
+SOURCE_ID = ["src_topic", "src_partition", "src_offset"]
 
 
 def wait(query: StreamingQuery) -> StreamingQuery:
@@ -46,22 +47,24 @@ def _batch_dir(root: str, batch_id: int) -> str:
 
 # --- record counts -------------------------------------------------------------
 
-def count_batches(stream: DataFrame, counts_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Record ``(batch_id, records)`` for every micro-batch that runs.
+def count_batches(
+    stream: DataFrame, counts_dir: str, checkpoint: str, trigger: dict | None = None, by: tuple[str, ...] = ()
+) -> StreamingQuery:
+    """Record ``(batch_id, *by, records)`` for every micro-batch that runs.
 
     Counts are taken on the raw input, before any parsing or key collapse.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.agg(F.count(F.lit(1)).alias("records")).write.mode("overwrite").parquet(
+        batch.groupBy(*by).agg(F.count(F.lit(1)).alias("records")).write.mode("overwrite").parquet(
             _batch_dir(counts_dir, batch_id)
         )
 
     return start_query(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger)
 
 
-def read_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    return spark.read.parquet(counts_dir).select(F.col("batch_id").cast("long"), F.col("records").cast("long"))
+def read_counts(spark: SparkSession, counts_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
+    return spark.read.parquet(counts_dir).select(F.col("batch_id").cast("long"), *by, F.col("records").cast("long"))
 
 
 # --- topic -> keyed driver table ---------------------------------------------
@@ -126,7 +129,7 @@ def ingest_to_table(
     the greatest event time win, so late reports never overwrite newer ones.
     """
     order = ORDERINGS[ordering]
-    if not path_exists(spark, table_dir):
+    if not path_exists(spark, f"{table_dir}/write_id=0/_SUCCESS"):
         seed_driver_table(driver_state, table_dir, ordering)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -188,50 +191,42 @@ def relay_to_log(
     checkpoint: str,
     shards: int = log.DEFAULT_SHARDS,
     trigger: dict | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Parse the topic, re-encode valid reports and append them to the log.
 
-    Repeated deliveries are dropped with bounded state (a watermark on the
-    broker time, which copies share). The log is written by the file sink,
-    partitioned by ingest hour and shard; a failed write fails the batch.
-    Invalid lines go to ``quarantine_dir`` by a second query on the same
-    source, with its own checkpoint.
+    A record is appended once, however late or often it is delivered: each
+    batch leaves out the record ids that earlier batches have stored, read only
+    within the batch's range of offsets. Invalid lines go to
+    ``quarantine_dir``. A failed write fails the batch, which then runs again
+    and replaces what it had written.
     """
-    parsed = T.with_report(stream.select(*fleet.RECORD_ID, "kafka_ts", "key", "value"))
-    good = (
-        parsed.where(F.col("error").isNull())
-        .withWatermark("kafka_ts", DEDUP_WATERMARK)
-        .dropDuplicates(fleet.RECORD_ID + ["kafka_ts"])
-    )
-    records = good.select(
-        F.col("topic").alias("src_topic"),
-        F.col("partition").alias("src_partition"),
-        F.col("offset").alias("src_offset"),
-        T.long_key(F.col("driverId")).alias("key"),
-        T.report_bytes(T.LOG_SEPARATOR).alias("value"),
-        F.current_timestamp().alias("ingest_ts"),
-    ).select(
-        "*",
-        log.shard_of(F.col("key"), shards).alias("shard"),
-        log.ingest_hour(F.col("ingest_ts")).alias("ingest_hour"),
-    )
-    main = start_query(
-        records.writeStream.format("parquet")
-        .partitionBy("ingest_hour", "shard")
-        .option("path", log_dir)
-        .option("checkpointLocation", f"{checkpoint}/log"),
-        trigger,
-    )
-    bad = parsed.where(F.col("error").isNotNull()).select(
-        *fleet.RECORD_ID, "kafka_ts", "key", "value", "error"
-    )
-    side = start_query(
-        bad.writeStream.format("parquet")
-        .option("path", quarantine_dir)
-        .option("checkpointLocation", f"{checkpoint}/quarantine"),
-        trigger,
-    )
-    return main, side
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = T.with_report(batch.select(*fleet.RECORD_ID, "kafka_ts", "key", "value")).persist()
+        try:
+            bad = parsed.where(F.col("error").isNotNull())
+            bad.write.mode("overwrite").parquet(_batch_dir(quarantine_dir, batch_id))
+            records = parsed.where(F.col("error").isNull()).select(
+                F.col("topic").alias("src_topic"),
+                F.col("partition").alias("src_partition"),
+                F.col("offset").alias("src_offset"),
+                "kafka_ts",
+                T.long_key(F.col("driverId")).alias("key"),
+                T.report_bytes(T.LOG_SEPARATOR).alias("value"),
+            )
+            records = records.dropDuplicates(SOURCE_ID)
+            if path_exists(batch.sparkSession, log_dir):
+                low, high = records.agg(F.min("src_offset"), F.max("src_offset")).first()
+                stored = log.read_log(batch.sparkSession, log_dir).where(F.col("batch_id") < batch_id)
+                stored = stored.where(F.col("src_offset").between(F.lit(low), F.lit(high)))
+                records = records.join(stored.select(*SOURCE_ID), SOURCE_ID, "left_anti")
+            records = records.withColumn("ingest_ts", F.lit(dt.datetime.now(dt.timezone.utc)))
+            records = records.withColumn("shard", log.shard_of(F.col("key"), shards))
+            log.append(records, log_dir, ["kafka_ts", *SOURCE_ID], batch_id)
+        finally:
+            parsed.unpersist()
+
+    return start_query(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger)
 
 
 # --- log monitor ----------------------------------------------------------------
@@ -253,6 +248,22 @@ def monitor_log(
     return start_query(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger)
 
 
+def count_logs(stream: DataFrame, counts_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Count what each of several logs delivers, per batch and record key."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("log", "key").agg(F.count(F.lit(1)).alias("records"))
+        counts.write.mode("overwrite").parquet(_batch_dir(counts_dir, batch_id))
+
+    return start_query(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger)
+
+
+def read_log_totals(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """Records and distinct keys of each log."""
+    per_key = spark.read.parquet(counts_dir).groupBy("log", "key").agg(F.sum("records").alias("records"))
+    return per_key.groupBy("log").agg(F.sum("records").alias("records"), F.count("key").alias("drivers"))
+
+
 def read_shard_totals(spark: SparkSession, counts_dir: str) -> DataFrame:
     per_batch = spark.read.parquet(counts_dir)
     return per_batch.groupBy("shard").agg(

@@ -3,10 +3,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from routeflow.plans import fleet_queries
-from routeflow.schemas import CAR_FEED, CAR_LOG, DRIVER_STATE
-from routeflow.sources import topic
+from routeflow.operators import fleet, paths, reroute, topology
+from routeflow.plans import fleet_queries, routing
+from routeflow.schemas import CAR_FEED, DRIVER_STATE, LINK_SCORES, SCORE_UPDATES
+from routeflow.sources import log, topic
 from routeflow.streaming import jobs
+from routeflow.streaming import reroute as stream_reroute
 
 T0 = dt.datetime(2026, 3, 2, 0, 0)
 
@@ -42,8 +44,11 @@ def test_ingest_restart_and_replay(spark, tmp_dir):
     counts = sorted((r.batch_id, r.records) for r in jobs.read_counts(spark, f"{out}/counts").collect())
     assert counts == [(0, 3), (1, 2)]
     assert [r.error for r in jobs.read_quarantine(spark, f"{out}/quarantine").collect()] == ["missing_fields"]
-    # Replaying batch 1 into the table changes nothing.
-    jobs.upsert_log_batch(spark.createDataFrame([], CAR_LOG), f"{out}/table", 99)
+    # Without its commit mark, batch 1 runs again on restart and changes nothing.
+    for name in ("1", ".1.crc"):
+        os.rename(f"{out}/checkpoint/commits/{name}", f"{tmp_dir}/commit{name}")
+    jobs.wait(jobs.ingest_to_table(spark, stream(), state_table(spark), *args))
+    assert os.path.exists(f"{out}/checkpoint/commits/1")
     again = {r.driverId: r.timeStamp for r in jobs.read_driver_table(spark, f"{out}/table").collect()}
     assert again == table
 
@@ -65,15 +70,74 @@ def test_relay_drops_repeats_and_invalid(spark, tmp_dir):
     src = os.path.join(tmp_dir, "topic")
     out = os.path.join(tmp_dir, "run")
     stage(spark, src, "b0", [("t", 0, "258,20,0.5,1,a"), ("t", 0, "258,20,0.5,1,a"), ("t", 1, "x,1,1,1,a")])
-    main, side = jobs.relay_to_log(spark, topic.read_topic_stream(spark, src + "/*/*.parquet"), f"{out}/log", f"{out}/q", f"{out}/ck")
-    jobs.wait(main)
-    jobs.wait(side)
+    relay = lambda: jobs.wait(
+        jobs.relay_to_log(spark, topic.read_topic_stream(spark, src + "/*/*.parquet"), f"{out}/log", f"{out}/q", f"{out}/ck")
+    )
+    relay()
     rows = spark.read.parquet(f"{out}/log").collect()
     assert len(rows) == 1
     assert bytes(rows[0].key).hex() == "0000000000000102"
     assert bytes(rows[0].value).decode() == "258, 20, 0.5, 1.0, a"
     assert rows[0].shard in (0, 1)
     assert spark.read.parquet(f"{out}/q").count() == 1
+    # A later batch repeats a record and brings one from hours before; a restart adds nothing.
+    stage(spark, src, "b1", [("t", 0, "258,20,0.5,1,a"), ("t", -20_000, "7,1,0,0,old"), ("t", 9, "7,2,0,0,new")])
+    relay()
+    relay()
+    stored = log.read_log(spark, f"{out}/log").orderBy("seq").collect()
+    assert [(r.seq, r.src_offset) for r in stored] == [(0, 0), (1, -20_000), (2, 9)]
+    table = f"{out}/table"
+    jobs.seed_driver_table(state_table(spark), table)
+    jobs.upsert_log_batch(log.read_log(spark, f"{out}/log"), table, 1)
+    assert {r.driverId: r.status for r in jobs.read_driver_table(spark, table).collect()}[7] == "new"
+
+
+def test_published_records_can_be_relayed(spark, tmp_dir):
+    target, out = os.path.join(tmp_dir, "topic"), os.path.join(tmp_dir, "run")
+    for start in (0, 3):
+        rows = [(bytearray(b"1"), bytearray(f"{i},1,0,0,a".encode())) for i in range(start, start + 3)]
+        topic.publish(spark.createDataFrame(rows, "key binary, value binary"), target, "t")
+    stream = topic.read_topic_stream(spark, target)
+    jobs.wait(jobs.relay_to_log(spark, stream, f"{out}/log", f"{out}/q", f"{out}/ck"))
+    assert sorted(r.src_offset for r in log.read_log(spark, f"{out}/log").collect()) == [0, 1, 2, 3, 4, 5]
+
+
+def test_appended_log_can_be_retained(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "log")
+    reports = spark.createDataFrame([(1, 5, 0.0, 0.0, "a"), (2, 5, 0.0, 0.0, "b")], "driverId long, timeStamp long, longitude double, latitude double, status string")
+    log.append(fleet.log_records(reports, "2026-03-09 00:00:00"), path, ["driverId"])
+    stored = log.read_log(spark, path)
+    assert log.retain(stored, "2026-03-09 00:30:00").count() == 2
+    assert log.retain(stored, "2026-03-09 02:00:00").count() == 0
+    assert dict(stored.dtypes)["ingest_hour"] == "bigint"
+
+
+def test_unfinished_seed_is_written_again(spark, tmp_dir):
+    src, out = os.path.join(tmp_dir, "topic"), os.path.join(tmp_dir, "run")
+    os.makedirs(f"{out}/table/write_id=0")
+    stage(spark, src, "b0", [("t", 0, "1,20,0,0,a")])
+    args = (f"{out}/table", f"{out}/quarantine", f"{out}/counts", f"{out}/checkpoint")
+    jobs.wait(jobs.ingest_to_table(spark, topic.read_topic_stream(spark, src + "/*/*.parquet"), state_table(spark), *args))
+    assert {r.driverId for r in jobs.read_driver_table(spark, f"{out}/table").collect()} == {1, 9}
+
+
+def test_reroute_is_empty_once_links_recover(spark, tmp_dir):
+    base = spark.createDataFrame(
+        [("1", "A", 0, 12, 1), ("1", "B", 0, 0, 1), ("2", "A", 0, 0, 5), ("2", "B", 0, 0, 5)], LINK_SCORES
+    )
+    src, out = os.path.join(tmp_dir, "updates"), os.path.join(tmp_dir, "run")
+
+    def run():
+        updates = spark.readStream.schema(SCORE_UPDATES).parquet(src)
+        args = (f"{out}/scores", f"{out}/routes", f"{out}/alts", f"{out}/ck")
+        jobs.wait(stream_reroute.streaming_reroute(spark, updates, base, *args))
+        return [(r.linkid, r.alt_cost) for r in stream_reroute.read_newest(spark, f"{out}/alts").collect()]
+
+    os.makedirs(src)
+    assert run() == [("1", 5)]
+    healthy = [(dt.datetime(2026, 3, 2, 1), "1", "A", None, 3, None)]
+    spark.createDataFrame(healthy, SCORE_UPDATES).coalesce(1).write.mode("append").parquet(src)
+    assert run() == []
 
 
 def test_stream_queries_on_tables(spark):
@@ -89,17 +153,10 @@ def test_stream_queries_on_tables(spark):
     assert fleet_queries.read_log(spark, d).count() == log_rows
     relayed = fleet_queries.relay_to_log(spark, d)
     valid = fleet_queries.dedup_feed(spark, d)
-    from routeflow.operators import fleet
-
     assert relayed.count() == fleet.valid_reports(valid).count()
 
 
 def test_streaming_reroute_restarts_from_checkpoint(spark, tmp_dir):
-    from routeflow.operators import paths, reroute, topology
-    from routeflow.plans import routing
-    from routeflow.schemas import LINK_SCORES, SCORE_UPDATES
-    from routeflow.streaming import reroute as stream_reroute
-
     base = spark.createDataFrame(
         [("1", "A", 0, 0, 1), ("1", "B", 0, 0, 1), ("2", "B", 0, 0, 1), ("2", "C", 0, 0, 1),
          ("3", "A", 0, 0, 5), ("3", "C", 0, 0, 5)],

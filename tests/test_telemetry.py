@@ -197,3 +197,11 @@ def test_append_log_shards_by_key(spark, tmp_dir):
                       F.current_timestamp().alias("ingest_ts"), "key", "value")
     )
     assert decoded.where("error IS NOT NULL OR key_driver != driverId").count() == 0
+
+
+def test_line_breaks_inside_fields_are_errors(spark):
+    # Made-up lines: a number followed by a line break is not a number.
+    lines = ["17\n,1000,1.0,2.0,ok", "17,1000\n,1.0,2.0,ok", "17,1000,1.0\n,2.0,ok", "17,1000,1.0,2.0\n,ok"]
+    rows = spark.createDataFrame([(i, bytearray(x.encode())) for i, x in enumerate(lines)], "i int, value binary")
+    errors = [r.error for r in T.with_report(rows).orderBy("i").collect()]
+    assert errors == ["bad_id", "bad_timestamp", "bad_coordinate", "bad_coordinate"]
