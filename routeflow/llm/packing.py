@@ -115,41 +115,43 @@ def best_fit(items: list[int], lengths: list[int], packing: Packing, capacity: i
 
 def crossover(a: Packing, b: Packing, lengths: list[int], capacity: int, rng: random.Random) -> Packing:
     """Full sequences of ``b`` put into ``a``; documents set free are placed again by best fit."""
-    full = [g for g in b if sum(lengths[x] for x in g) == capacity]
-    taken = [g for g in full if rng.random() < 0.6] or rng.sample(b, max(1, len(b) // 3))
+    fill = lambda g: sum([lengths[x] for x in g])
+    taken = [g for g in b if rng.random() < 0.6 and fill(g) == capacity] or rng.sample(b, max(1, len(b) // 3))
     inside = {x for g in taken for x in g}
-    child, free = [list(g) for g in taken], []
+    whole, free = [], []
     for g in a:
         if inside.isdisjoint(g):
-            child.append(list(g))
+            whole.append(g)
         else:
             free += [x for x in g if x not in inside]
     # The emptiest sequences are opened too, which gives best fit room to gain one.
-    child.sort(key=lambda g: -sum(lengths[x] for x in g))
-    for g in child[len(child) - max(1, len(child) // 50) :]:
-        free += g
-    del child[len(child) - max(1, len(child) // 50) :]
-    return best_fit(sorted(free, key=lambda x: -lengths[x]), lengths, child, capacity)
+    opened = max(1, len(a) // 50)
+    whole.sort(key=fill, reverse=True)
+    free += [x for g in whole[len(whole) - opened :] for x in g]
+    child = [list(g) for g in taken + whole[: max(0, len(whole) - opened)]]
+    return best_fit(sorted(free, key=lengths.__getitem__, reverse=True), lengths, child, capacity)
 
 
 def evolve(lengths: list[int], elites: list[Packing], capacity: int, seed: int, generations: int = GENERATIONS) -> Packing:
     """The best packing after some generations; ``lengths`` fall."""
     least = math.ceil(sum(lengths) / capacity)
-    worth = lambda p: (len(p), -sum(sum(lengths[x] for x in g) ** 2 for g in p))
-    people = elites or [best_fit(list(range(len(lengths))), lengths, [], capacity)]
-    best = min(people, key=worth)
+
+    def weighed(p: Packing) -> tuple[int, int, Packing]:
+        return len(p), -sum([sum([lengths[x] for x in g]) ** 2 for g in p]), p
+
+    worth = lambda person: person[:2]
+    people = [weighed(p) for p in elites or [best_fit(list(range(len(lengths))), lengths, [], capacity)]]
     rng = random.Random(seed)
-    while len(best) > least and len(people) < POPULATION:
+    while min(people, key=worth)[0] > least and len(people) < POPULATION:
         order = sorted(range(len(lengths)), key=lambda x: -lengths[x] * rng.uniform(0.8, 1.0))
-        people.append(best_fit(order, lengths, [], capacity))
+        people.append(weighed(best_fit(order, lengths, [], capacity)))
     for _ in range(generations):
-        best = min(people, key=worth)
-        if len(best) <= least:
+        if min(people, key=worth)[0] <= least:
             break
         mother, father = rng.sample(people, 2)
-        people.append(crossover(mother, father, lengths, capacity, rng))
+        people.append(weighed(crossover(mother[2], father[2], lengths, capacity, rng)))
         people.remove(max(people, key=worth))
-    return min(people, key=worth)
+    return min(people, key=worth)[2]
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id") -> DataFrame:
