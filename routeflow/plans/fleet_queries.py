@@ -69,7 +69,7 @@ def key_value_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.driver_report_counts(fleet.valid_reports(_feed(spark, data_dir), fields=["driverId"]))
+    return fleet.driver_report_counts(fleet.valid_reports(_feed(spark, data_dir), fields=["driverId", "timeStamp"]))
 
 
 def approx_active_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
