@@ -9,7 +9,8 @@ k best perturbed segmentations: a sample without replacement. The draws are
 seeded by the row's key, so a repeated task gives the same sample.
 
 Pieces never reach across a space, so a text is a chain of units and each
-unit's lattice is made once and remembered.
+unit's lattice is the same wherever it occurs. Lattices are built and walked for
+many units together, one array step after another.
 """
 
 from __future__ import annotations
@@ -20,25 +21,30 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
 SAMPLES = 2
-MEMO_UNITS = 200_000
+SLICE_CHARS = 1 << 20
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
-class Lattice:
-    """Where each piece of a unit leads, by node, with its share of the node's probability."""
+class Lattice(NamedTuple):
+    """All pieces of some units. A node is a position in a unit, an edge a piece that starts there."""
 
-    __slots__ = ("steps",)
-
-    def __init__(self, steps: list[tuple[list[int], list[tuple[int, ...]], list[float], list[float]]]):
-        self.steps = steps  # per start: ends, token ids, running shares, log shares
+    roots: dict[str, int]  # first node of every unit
+    first: np.ndarray  # per node: its first edge; one entry more at the end
+    bound: np.ndarray  # per edge: node and running share, the share in the low 32 bits
+    target: np.ndarray  # per edge: the next node, or -1 at the end of the unit
+    log_share: np.ndarray  # per edge: log of its share of the node's probability
+    token: np.ndarray  # per edge: its token, or minus the character to spell in bytes
 
 
 class SegmentSampler:
@@ -55,110 +61,150 @@ class SegmentSampler:
         if scores.min() < -1000:
             scores = -np.log(2.0 - scores)
         scores -= np.log(np.exp(scores).sum())
-        normal = [i for i in ids if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))]
-        self.pieces = {self.model.id_to_piece(i): (i, float(scores[i])) for i in normal}
+        self.scores, self.byte_score = scores, float(scores.min())
         self.bytes = {int(self.model.id_to_piece(i)[1:-1], 16): i for i in ids if self.model.is_byte(i)}
-        self.byte_score = float(scores.min())
-        self.longest = max(map(len, self.pieces))
-        if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
-            raise ValueError(f"{path} has pieces that reach across a space")
-        self.known: dict[str, Lattice] = {}
-
-    def lattice(self, unit: str) -> Lattice:
-        """Built from the end: the total after each start gives the share of every piece there."""
-        if unit in self.known:
-            return self.known[unit]
-        n, total, steps = len(unit), [0.0] * (len(unit) + 1), [None] * len(unit)
-        for i in range(n - 1, -1, -1):
-            ends, ids, logs = [], [], []
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                found = self.pieces.get(unit[i:j])
-                if found:
-                    ends.append(j), ids.append((found[0],)), logs.append(found[1] + total[j])
-            if not ends or ends[0] != i + 1:
-                spelt = tuple(self.bytes[b] for b in unit[i].encode())
-                ends.append(i + 1), ids.append(spelt), logs.append(self.byte_score * len(spelt) + total[i + 1])
-            top = max(logs)
-            total[i] = top + math.log(sum(math.exp(x - top) for x in logs))
-            logs = [x - total[i] for x in logs]
-            running, at = [], 0.0
-            for x in logs:
-                at += math.exp(x)
-                running.append(at)
-            steps[i] = (ends, ids, running, logs)
-        if len(self.known) >= MEMO_UNITS:
-            self.known.clear()
-        made = self.known[unit] = Lattice(steps)
-        return made
-
-    def units(self, text: str) -> list[str]:
+        # Pieces by their characters: a prefix and a next character lead to a longer prefix.
+        longer, piece_of = {}, {0: -1}
+        for i in ids:
+            if self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i):
+                continue
+            piece, prefix = self.model.id_to_piece(i), 0
+            if SPACE in piece.lstrip(SPACE):
+                raise ValueError(f"{path} has pieces that reach across a space")
+            for char in piece:
+                prefix = longer.setdefault(prefix << 21 | ord(char), len(longer) + 1)
+                piece_of.setdefault(prefix, -1)
+            piece_of[prefix] = i
+        self.steps = np.array(sorted(longer))
+        self.prefix = np.array([longer[x] for x in self.steps.tolist()])
+        self.piece_of = np.array([piece_of[x] for x in range(len(piece_of))])
+
+    def lattice(self, units: list[str]) -> Lattice:
+        """The lattices of different units, each built from its end.
+
+        The total probability after each position gives the share of every piece there.
+        """
+        chars = np.frombuffer("".join(units).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+        sizes = np.array([len(u) for u in units])
+        ends, n = np.cumsum(sizes), len(chars)
+        end = np.repeat(ends, sizes)
+        at, prefix, length, found = np.arange(n), np.zeros(n, dtype=np.int64), 0, []
+        spelt = np.ones(n, dtype=bool)
+        while len(at):
+            step = prefix << 21 | chars[at + length]
+            place = np.searchsorted(self.steps, step).clip(0, len(self.steps) - 1)
+            known = self.steps[place] == step
+            at, prefix, length = at[known], self.prefix[place[known]], length + 1
+            piece = self.piece_of[prefix]
+            whole = piece >= 0
+            found.append((at[whole], at[whole] + length, piece[whole], self.scores[piece[whole]]))
+            if length == 1:
+                spelt[at[whole]] = False
+            inside = at + length < end[at]
+            at, prefix = at[inside], prefix[inside]
+        alone = np.flatnonzero(spelt)
+        width = 1 + sum((chars[alone] >= x).astype(np.int64) for x in (0x80, 0x800, 0x10000))
+        found.insert(0, (alone, alone + 1, -chars[alone], self.byte_score * width))
+        start, stop, token, score = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(start, kind="stable")
+        start, stop, token, score = start[order], stop[order], token[order], score[order]
+        first = np.searchsorted(start, np.arange(n + 1))
+        target = np.where(stop < end[start], stop, -1)
+
+        # Positions equally far from the end of their unit are summed up together.
+        total = np.zeros(n + 1)  # the last entry stands for the end of every unit
+        far = end - np.arange(n)
+        nodes = np.argsort(far, kind="stable")
+        limits = np.searchsorted(far[nodes], np.arange(1, sizes.max() + 2))
+        for low, high in zip(limits[:-1].tolist(), limits[1:].tolist()):
+            here = nodes[low:high]
+            counts = first[here + 1] - first[here]
+            heads = np.cumsum(counts) - counts
+            edges = np.repeat(first[here] - heads, counts) + np.arange(heads[-1] + counts[-1])
+            logs = score[edges] + total[target[edges]]
+            top = np.maximum.reduceat(logs, heads)
+            total[here] = top + np.log(np.add.reduceat(np.exp(logs - np.repeat(top, counts)), heads))
+        log_share = score + total[target] - total[start]
+
+        running, rank = np.exp(log_share), np.arange(len(start)) - first[start]
+        for r in range(1, int(rank.max()) + 1):
+            edges = np.flatnonzero(rank == r)
+            running[edges] += running[edges - 1]
+        bound = (start << 32) + np.minimum(running * (1 << 32), 1 << 32).astype(np.int64)
+        bound[first[1:] - 1] = np.arange(1, n + 1) << 32
+        return Lattice(dict(zip(units, (ends - sizes).tolist())), first, bound, target, log_share, token)
+
+    def units(self, text: str | None) -> list[str]:
         return _UNITS.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
-    def _finish(self, units: list[str], unit: int, start: int, rng: np.random.Generator) -> list[tuple[int, int, int]]:
-        """Random pieces from a position to the end: unit, start, and number of the choice."""
-        path, draws, k = [], rng.random(256).tolist(), 0
-        for u in range(unit, len(units)):
-            steps = self.lattice(units[u]).steps
-            while start < len(steps):
-                ends, _, running, _ = steps[start]
-                choice = 0
-                if len(ends) > 1:
-                    if k == len(draws):
-                        draws, k = rng.random(4096).tolist(), 0
-                    x, last = draws[k] * running[-1], len(ends) - 1
-                    k += 1
-                    while choice < last and running[choice] <= x:
-                        choice += 1
-                path.append((u, start, choice))
-                start = ends[choice]
-            start = 0
-        return path
-
     def sample(self, text: str | None, k: int, seed: int) -> list[tuple[list[int], float, float]]:
         """Up to ``k`` different segmentations: token ids, log-probability, inclusion probability."""
-        units = self.units(text or "")
-        if not units:
-            return [([], 0.0, 1.0)]
+        return self.sample_all([text], k, [seed])[0]
+
+    def sample_all(self, texts: list[str | None], k: int, seeds: list[int]) -> list[list[tuple[list[int], float, float]]]:
+        """The samples of several texts, which share one lattice of their different units."""
+        units = [self.units(t) for t in texts]
+        different = list(dict.fromkeys(chain.from_iterable(units)))
+        lattice = self.lattice(different) if different else None
+        return [self._search(lattice, u, k, seed) if u else [([], 0.0, 1.0)] for u, seed in zip(units, seeds)]
+
+    def _search(self, lattice: Lattice, units: list[str], k: int, seed: int) -> list[tuple[list[int], float, float]]:
+        known, first, bound, target, log_share, token = lattice
+        roots = np.array([known[u] for u in units])
         rng = np.random.default_rng(seed)
+
+        def walk(nodes: np.ndarray) -> np.ndarray:
+            """Random edges from every node to the end of its unit, unit by unit."""
+            at, places, taken = np.arange(len(nodes)), [], []
+            while len(nodes):
+                edges = np.searchsorted(bound, (nodes << 32) + rng.integers(0, 1 << 32, len(nodes)), side="right")
+                places.append(at), taken.append(edges)
+                nodes = target[edges]
+                inside = nodes >= 0
+                at, nodes = at[inside], nodes[inside]
+            return np.concatenate(taken)[np.argsort(np.concatenate(places), kind="stable")] if taken else np.zeros(0, dtype=np.int64)
+
+        def token_ids(path: np.ndarray) -> list[int]:
+            ids = token[path]
+            if (ids >= 0).all():
+                return ids.tolist()
+            return [t for x in ids.tolist() for t in ([x] if x >= 0 else [self.bytes[b] for b in chr(-x).encode()])]
+
         # Frontier: minus the key, order of entry, path so far, its length up to
-        # the branch, and the choices at the branch that are used up.
-        frontier = [(-float(rng.gumbel()), 0, [], 0, frozenset())]
+        # the branch, and the edges at the branch that are used up.
+        frontier = [(-float(rng.gumbel()), 0, walk(roots), 0, frozenset())]
         found, entries = [], 1
         while frontier and len(found) < k:
             minus_key, _, path, at, used = heapq.heappop(frontier)
             key = -minus_key
             if used:
-                u, start, _ = path[at]
-                ends, _, _, logs = self.lattice(units[u]).steps[start]
-                left = [i for i in range(len(ends)) if i not in used]
-                shares = np.exp(np.array([logs[i] for i in left]) - max(logs[i] for i in left))
-                choice = left[int(np.searchsorted(np.cumsum(shares), rng.random() * shares.sum(), side="right").clip(0, len(left) - 1))]
-                rest = self._finish(units, u, ends[choice], rng)
-                path = [*path[:at], (u, start, choice), *rest]
-            else:
-                path = self._finish(units, 0, 0, rng)
-            logs = np.array([self.lattice(units[u]).steps[s][3][c] for u, s, c in path])
+                node = int(np.searchsorted(first, path[at], side="right")) - 1
+                left = np.array([e for e in range(first[node], first[node + 1]) if e not in used])
+                shares = np.cumsum(np.exp(log_share[left] - log_share[left].max()))
+                edge = left[np.searchsorted(shares, rng.random() * shares[-1], side="right").clip(0, len(left) - 1)]
+                used = used | {int(edge)}
+                unit = int((target[path[:at]] < 0).sum())
+                rest = roots[unit + 1 :] if target[edge] < 0 else np.concatenate([target[edge : edge + 1], roots[unit + 1 :]])
+                path = np.concatenate([path[:at], [edge], walk(rest)])
+            logs = log_share[path]
             before = np.concatenate([[0.0], np.cumsum(logs)])
             found.append((path, float(before[-1])))
-            # Every other choice along the new part of the path joins the frontier, its
+            # Every other edge along the new part of the path joins the frontier, its
             # key drawn under the bound that the taken branch had the best one.
             others = -np.expm1(np.minimum(logs[at:], 0.0))
             if used:
-                u, start, choice = path[at]
-                used = used | {choice}
-                others[0] = sum(math.exp(x) for i, x in enumerate(self.lattice(units[u]).steps[start][3]) if i not in used)
+                others[0] = sum(math.exp(log_share[e]) for e in left.tolist() if e not in used)
             open_at = np.flatnonzero(others > 1e-12)
             mass = before[at + open_at] + np.log(others[open_at])
             keys = mass - np.log(np.exp(np.minimum(mass - key, 700.0)) - np.log(rng.random(len(mass))))
             # No more than the still missing samples can come from here.
             for i in np.argsort(-keys, kind="stable")[: k - len(found) + 1].tolist():
                 place = at + int(open_at[i])
-                gone = used if used and place == at else frozenset([path[place][2]])
+                gone = used if used and place == at else frozenset([int(path[place])])
                 heapq.heappush(frontier, (-float(keys[i]), entries, path, place, gone))
                 entries += 1
         limit = -frontier[0][0] if frontier else -math.inf
-        ids = lambda path: [t for u, s, c in path for t in self.lattice(units[u]).steps[s][1][c]]
-        return [(ids(path), log, -math.expm1(-math.exp(min(log - limit, 700.0)))) for path, log in found]
+        return [(token_ids(path), log, -math.expm1(-math.exp(min(log - limit, 700.0)))) for path, log in found]
 
 
 @lru_cache(maxsize=1)
@@ -177,11 +223,14 @@ def sample_segmentations(df: DataFrame, model: str, samples: int = SAMPLES, id_c
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draw = sampler(model)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+        for whole in filter(len, batches):
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(whole.column(1)), 0).to_numpy(zero_copy_only=False)) // SLICE_CHARS
+            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), whole.num_rows]
+            for start, stop in zip(cuts[:-1], cuts[1:]):
+                batch = whole.slice(start, stop - start)
                 keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-                rows = [(k, i, *s) for k, t in zip(keys, texts) for i, s in enumerate(draw.sample(t, samples, zlib.crc32(str(k).encode())))]
+                samples_of = draw.sample_all(texts, samples, [zlib.crc32(str(k).encode()) for k in keys])
+                rows = [(k, i, *s) for k, found in zip(keys, samples_of) for i, s in enumerate(found)]
                 doc, number, ids, log, inclusion = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [
