@@ -6,7 +6,8 @@ cut into fragments, and documents are compared fragment by fragment:
 1. Two sets that reach the threshold differ in at most D n-grams, a number
    known from their sizes. Cut into more than D fragments, at least one
    fragment is the same in both. Equal fragments are found by grouping on their
-   hash, so a passage that many documents share links nothing by itself.
+   hash. N-grams that very many documents hold are left out where a set has
+   enough others, so that a widespread passage brings no documents together.
 2. In each group of equal fragments, the member with most equal fragments is
    the hub. Every member is compared with its hubs only: overlaps are counted
    separately in coarse fragments of the order and added up per pair.
@@ -40,6 +41,9 @@ PERCENT = 80
 LEVEL_GROWTH = 1.5
 ATTEMPTS = 3
 COUNT_FRAGMENTS = 4
+COUNTER_BITS = 20
+COUNTER_BLOCK = 1 << 12
+RARE_SHARE = 0.6
 ROWS_PER_BATCH = 1 << 18
 
 
@@ -101,26 +105,31 @@ class Levels:
         differ = 2 * (self.low[level + 1] - 1) * (100 - self.percent) // (100 + self.percent)
         if not differ:
             return np.zeros(0, dtype=np.uint64), -1
-        empty = (differ + 1) * math.exp(-self.percent / 100 * self.low[level] / (differ + 1))
-        spare = math.ceil(empty + 2 * math.sqrt(empty))
+        spare = 0
+        for _ in range(20):
+            n = differ + 1 + spare
+            empty = n * math.exp(-RARE_SHARE * self.low[level] / n)
+            spare = math.ceil(empty + math.sqrt(empty))
         n = differ + 1 + spare
         return np.array([(i << 64) // n for i in range(1, n)], dtype=np.uint64), spare
 
 
-def fragment_hashes(grams: np.ndarray, levels: Levels) -> np.ndarray:
+def fragment_hashes(grams: np.ndarray, levels: Levels, common: np.ndarray) -> np.ndarray:
     """Hashes such that two linked, different sets have at least one in common.
 
-    If too many fragments are empty, the set is also cut in another order; both
-    sets of a pair that could be missed do so. The last order counts empty
-    fragments too, which leaves no gap.
+    The first attempt cuts only the n-grams that are not ``common``, in which
+    linked sets differ no more than in all. If too many fragments are empty, the
+    whole set is also cut, in another order; both sets of a pair that could be
+    missed do so. The last order counts empty fragments too, which leaves no gap.
     """
+    rare = grams[~common[counter_of(grams)]]
     found = []
     for level in levels.of(len(grams)):
         borders, spare = levels.cut(level)
         if spare < 0:
             continue
         for attempt in range(ATTEMPTS):
-            ordered = np.sort(mix(grams + np.uint64(attempt))) if attempt else grams
+            ordered = np.sort(mix(grams + np.uint64(attempt))) if attempt else rare
             sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(ordered ^ np.uint64(0x2545F4914F6CDD1D)))])
             ends = np.concatenate([[0], np.searchsorted(ordered, borders), [len(ordered)]])
             place = np.arange(len(ends) - 1, dtype=np.uint64) + np.uint64((level << 48) + (attempt << 40))
@@ -151,11 +160,54 @@ def _set_table(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, k long, n long")
 
 
+def counter_of(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def common_counters(docs: DataFrame, words: int) -> np.ndarray:
+    """Which counters hold n-grams of very many documents, as booleans.
+
+    All n-grams of all documents are counted in a fixed number of counters, so
+    that the result has the same small size for any input. A counter is common
+    at twice the mean and some more. The choice affects the speed of the join,
+    never its result.
+    """
+    schema = "block int, counts array<long>"
+
+    def rows(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        blocks = counts.reshape(-1, COUNTER_BLOCK)
+        filled = np.flatnonzero(blocks.any(axis=1))
+        if len(filled):
+            yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(list(blocks[filled]), pa.list_(pa.int64()))], names=["block", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+        for batch in batches:
+            for _, grams in ngram_sets(batch.column(1), words):
+                np.add.at(counts, counter_of(grams), 1)
+        yield from rows(counts)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(((1 << COUNTER_BITS) // COUNTER_BLOCK, COUNTER_BLOCK), dtype=np.int64)
+        for batch in batches:
+            for block, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                counts[block] += part.values.to_numpy()
+        yield from rows(counts)
+
+    total = np.zeros(((1 << COUNTER_BITS) // COUNTER_BLOCK, COUNTER_BLOCK), dtype=np.int64)
+    for row in docs.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).toArrow().to_batches():
+        for block, part in zip(row.column(0).to_pylist(), row.column(1)):
+            total[block] = part.values.to_numpy()
+    return total.ravel() > 2 * total.mean() + 8
+
+
 def _fragment_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``fragment, k``: the fragment hashes of every set."""
+    packed = np.packbits(common_counters(docs, words)).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, hashes, keys, size = Levels(percent), [], [], 0
+        common = np.unpackbits(np.frombuffer(packed, dtype=np.uint8)).astype(bool)
 
         def rows() -> pa.RecordBatch:
             repeated = np.repeat(np.array(keys, dtype=np.int64), [len(h) for h in hashes])
@@ -164,7 +216,7 @@ def _fragment_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in batches:
             for _, grams in ngram_sets(batch.column(1), words):
                 if len(grams):
-                    hashes.append(fragment_hashes(grams, levels))
+                    hashes.append(fragment_hashes(grams, levels, common))
                     keys.append(set_key(grams))
                     size += len(hashes[-1])
                 if size >= ROWS_PER_BATCH:
@@ -208,15 +260,33 @@ def _linked(size_a: Column, size_b: Column, overlap: Column, percent: int) -> Co
     return 100 * overlap >= percent * (size_a + size_b - overlap)
 
 
-def _links_beside_hubs(members: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: linked members of one hub, where at least one is not linked with the hub.
+def _beside_hub(pairs: DataFrame, segments: DataFrame, compared: Column) -> DataFrame:
+    """``hub, k, n, hub_n`` and a comparison for every pair and coarse fragment."""
+    of_hub = segments.select(F.col("k").alias("hub"), "part", F.col("grams").alias("hub_grams"))
+    parts = pairs.select("hub", "k").join(segments, "k").join(of_hub, ["hub", "part"])
+    return parts.select("hub", "k", F.size("grams").alias("n"), F.size("hub_grams").alias("hub_n"), compared)
+
+
+def _open_members(members: DataFrame) -> DataFrame:
+    """The members that can be linked with another one while not both are linked with the hub.
 
-    ``members`` has ``hub, k, n, linked, differs``, the last being the n-grams
-    in which the set differs from the hub.
+    By the triangle inequality of the Jaccard distance, a member can only be
+    linked with one that is linked with the hub if it is ``close`` to the hub.
     """
-    open_hubs = members.where("NOT linked").select("hub").distinct()
-    rows = members.join(open_hubs, "hub", "left_semi").where(F.size("differs") > 0)
-    grams = rows.select("hub", "k", "n", "linked", F.explode("differs").alias("gram"))
+    count = lambda which: F.count(F.when(F.expr(which), 1))
+    hubs = members.groupBy("hub").agg(
+        count("linked").alias("inner"), count("close AND NOT linked").alias("middle"), count("NOT linked").alias("outer")
+    )
+    needed = F.expr("IF(linked, middle > 0, outer > 1 OR close AND inner > 0)")
+    return members.join(hubs.where("outer > 0"), "hub").where(needed).select("hub", "k", "n", "linked")
+
+
+def _links_beside_hubs(members: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: linked members of one hub, where at least one is not linked with the hub."""
+    differs = F.concat(F.array_except("grams", "hub_grams"), F.array_except("hub_grams", "grams")).alias("differs")
+    parts = _beside_hub(members, segments, differs).groupBy("hub", "k").agg(F.flatten(F.collect_list("differs")).alias("differs"))
+    members = _stored(members.join(parts, ["hub", "k"]), "differences")
+    grams = members.select("hub", "k", "n", "linked", F.explode("differs").alias("gram"))
     seen = grams.groupBy("hub", "gram").agg(F.count(F.lit(1)).alias("seen"))
     rank = F.row_number().over(Window.partitionBy("hub", "k").orderBy("seen", "gram")) - 1
     may_differ = lambda a, b: F.floor((a + b) * (100 - percent) / (100 + percent))
@@ -255,21 +325,13 @@ def similar_documents(
 
     used = stars.select(F.explode(F.array("k", "hub")).alias("k")).distinct().join(sets, "k").select("id")
     segments = _stored(_segments(docs.join(used, "id", "left_semi"), words), "segments")
-    of_hub = segments.select(F.col("k").alias("hub"), "part", F.col("grams").alias("hub_grams"))
-    parts = stars.join(segments, "k").join(of_hub, ["hub", "part"])
-    parts = parts.select(
-        "hub", "k", F.size("grams").alias("n"), F.size("hub_grams").alias("hub_n"),
-        F.size(F.array_intersect("grams", "hub_grams")).alias("overlap"),
-        F.concat(F.array_except("grams", "hub_grams"), F.array_except("hub_grams", "grams")).alias("differs"),
-    )
-    members = parts.groupBy("hub", "k").agg(
-        *[F.sum(c).alias(c) for c in ("n", "hub_n", "overlap")], F.flatten(F.collect_list("differs")).alias("differs")
-    )
-    linked = _linked(F.col("n"), F.col("hub_n"), F.col("overlap"), percent)
-    members = _stored(members.select("hub", "k", "n", linked.alias("linked"), "differs"), "members")
+    overlaps = _beside_hub(stars, segments, F.size(F.array_intersect("grams", "hub_grams")).alias("overlap"))
+    members = overlaps.groupBy("hub", "k").agg(*[F.sum(c).alias(c) for c in ("n", "hub_n", "overlap")])
+    alike = lambda p: _linked(F.col("n"), F.col("hub_n"), F.col("overlap"), p)
+    members = _stored(members.select("hub", "k", "n", alike(percent).alias("linked"), alike(2 * percent - 100).alias("close")), "members")
 
     links = members.where("linked").select(F.col("hub").alias("a"), F.col("k").alias("b"))
-    links = links.unionByName(_links_beside_hubs(members, percent))
+    links = links.unionByName(_links_beside_hubs(_open_members(members), segments, percent))
     first = lambda name: sets.select(F.col("k").alias(name), F.col("id").alias(f"{name}_id"))
     ends = links.join(first("a"), "a").join(first("b"), "b").select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
     groups = connected_components(ends)
