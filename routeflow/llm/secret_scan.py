@@ -3,7 +3,9 @@
 Known shapes (a password or token assignment, an access key id, a long
 hexadecimal run) are found by pattern. Other long unbroken strings go through
 a battery of randomness tests over the alphabet of the encoding they seem to
-be in. The null hypothesis is "written text": identifiers and long words use
+be in. What stands around a secret, such as ``NAME=`` or the rest of a path, may
+hold characters of its own, so the runs of each larger alphabet are tested too.
+The null hypothesis is "written text": identifiers and long words use
 few letters often and rarely switch between lower case, upper case and digits.
 
 * Uniformity: the chi-squared statistic against equal use of the alphabet.
@@ -42,7 +44,9 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % RANDOM_MIN_LENGTH)
+# An equals sign belongs to a string only as padding at its end.
+_UNBROKEN = re.compile(r"[A-Za-z0-9+/_-]{%d,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?" % RANDOM_MIN_LENGTH)
+_RUNS = [re.compile(r"[A-Za-z0-9%s]{%d,}=*" % (more, RANDOM_MIN_LENGTH)) for more in ("+/", "_-", "")]
 
 _LOWER, _UPPER, _DIGIT = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 ENCODINGS = [
@@ -93,15 +97,25 @@ def written_text_p_value(text: str) -> float:
     return 1.0 if abs(serial) * math.sqrt(n) > 3.3 else max(uniform, runs)
 
 
+def unbroken_strings(text: str) -> list[tuple[int, int]]:
+    """Spans of long runs of the base64, base64url and alphanumeric alphabets; they may overlap."""
+    return sorted({m.span() for whole in _UNBROKEN.finditer(text) for run in _RUNS for m in run.finditer(text, *whole.span())})
+
+
 def random_strings(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Spans of strings that look random, at the set false discovery rate."""
+    """Spans of strings that look random, at the set false discovery rate; overlapping ones become one."""
     tested = []
-    for m in _UNBROKEN.finditer(text):
-        if not any(s < m.end() and m.start() < e for s, e in taken):
-            tested.append((written_text_p_value(m.group()), m.start(), m.end()))
+    for start, end in unbroken_strings(text):
+        if not any(s < end and start < e for s, e in taken):
+            tested.append((written_text_p_value(text[start:end]), start, end))
     tested.sort()
     good = [i for i, (p, _, _) in enumerate(tested, 1) if p <= FALSE_DISCOVERY_RATE * i / len(tested)]
-    return [(s, e) for _, s, e in tested[: max(good, default=0)]]
+    found: list[tuple[int, int]] = []
+    for start, end in sorted((s, e) for _, s, e in tested[: max(good, default=0)]):
+        if found and start < found[-1][1]:
+            start, end = found[-1][0], max(end, found.pop()[1])
+        found.append((start, end))
+    return found
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:

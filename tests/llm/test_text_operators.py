@@ -61,6 +61,15 @@ def test_secrets():
     assert secret_scan.find_secrets(None) == [] and secret_scan.redact(None) is None
 
 
+def test_secrets_inside_assignments_and_paths():
+    # Made-up credentials.
+    key = "q7ZrX0bVt9KwJ3uYfN5hLxG8sPd2MvQcE6aTiB4k"
+    for before, after in [("AUTH=", ""), ("AUTH=", "=="), ("--auth-value=", ";"), ("/srv/my-app_1/", "/log"), ("a+b-", "")]:
+        assert key not in secret_scan.redact(f"{before}{key}{after} x")
+    assert secret_scan.redact(f"AUTH={key}== x") == "AUTH=[secret] x"
+    assert secret_scan.find_secrets("LONG_NAME_OF_A_SETTING=/usr/share/my-app_1/some-long-file-name") == []
+
+
 def test_language_spans_of_mixed_text(spark):
     english, german = "the water and this weather with another mother ", "der Schnee und das Wetter mit einer schönen Straße "
     docs = spark.createDataFrame([(i, t * 8, x) for i, (t, x) in enumerate([(english, "en"), (german, "de")] * 5)], "doc_id long, text string, lang string")
