@@ -12,14 +12,19 @@ few letters often and rarely switch between lower case, upper case and digits.
   For written text it grows with length, so a string is called random only if
   its statistic is far below what text of that length would reach. Short
   strings cannot reach that, whatever they hold.
+* Letters: how well the letters, in either case, fit their frequencies in
+  written text. This tells short strings apart too, if they use many letters.
 * Runs: the number of switches between character classes, against the few
   that written text has.
 * Serial correlation: neighbouring characters of a random string are
   unrelated; sequences such as ``abcdef123456`` are not and are left out.
 
-A string must pass all three, so its p-value is the larger of the first two.
-The Benjamini-Hochberg step then holds the expected share of false findings
-among all strings tested in a document.
+Uniformity and letters ask the same in two ways, so the smaller of their p-values
+counts, doubled because there are two. A string must pass that and the other
+tests, so its p-value is the larger of this one and that of the runs. The
+Benjamini-Hochberg step then holds the expected share of false findings among
+all different strings tested in a document. Strings that cannot be tested are
+not among them: they cannot be findings, and would only hide real ones.
 """
 
 from __future__ import annotations
@@ -63,6 +68,14 @@ ENCODINGS = [
 # share of its positions.
 TEXT_UNEVENNESS = 2.5
 TEXT_SWITCHES = 0.15
+# Letters in a hundred of written text, a to z, over English, German, French and Spanish.
+_LETTERS = np.array([
+    8, 1.6, 3.5, 4, 13.5, 1.8, 1.8, 3.5, 7.3, 0.4, 0.9, 4.6, 2.9, 7.5, 6.2, 2.5, 0.6, 6.6, 6.8, 7.2, 4, 1.3, 1.2, 0.4, 0.9, 0.6,
+])
+_LETTERS /= _LETTERS.sum()
+_FIT = np.log(26 * _LETTERS)
+_TEXT_FIT = float(_LETTERS @ _FIT)
+_TEXT_SPREAD = float(_LETTERS @ (_FIT - _TEXT_FIT) ** 2)
 
 
 def _below(z: float) -> float:
@@ -75,12 +88,21 @@ def infer_encoding(text: str) -> tuple[str, str] | None:
     return next(((name, alphabet) for name, alphabet in ENCODINGS if used <= set(alphabet)), None)
 
 
-def written_text_p_value(text: str) -> float:
-    """How likely written text of this length would look as random as this string."""
+def letters_p_value(text: str) -> float:
+    """How likely the letters of written text would fit its frequencies as badly as these."""
+    fit = _FIT[[ord(c) - ord("a") for c in text.lower() if c.isalpha()]]
+    return _below(float((fit - _TEXT_FIT).sum()) / math.sqrt(_TEXT_SPREAD * len(fit))) if len(fit) else 1.0
+
+
+def written_text_p_value(text: str) -> float | None:
+    """How likely written text of this length would look as random as this string.
+
+    None if it cannot be tested: too short, of no known alphabet, or a sequence.
+    """
     text = text.rstrip("=")
     found = infer_encoding(text)
     if found is None or len(text) < RANDOM_MIN_LENGTH:
-        return 1.0
+        return None
     alphabet, n = found[1], len(text)
     codes = np.array([alphabet.index(c) for c in text])
     k = len(alphabet)
@@ -94,7 +116,7 @@ def written_text_p_value(text: str) -> float:
     spread = codes - codes.mean()
     power = float((spread**2).sum())
     serial = float((spread[1:] * spread[:-1]).sum()) / power if power else 1.0
-    return 1.0 if abs(serial) * math.sqrt(n) > 3.3 else max(uniform, runs)
+    return None if abs(serial) * math.sqrt(n) > 3.3 else max(min(1.0, 2 * min(uniform, letters_p_value(text))), runs)
 
 
 def unbroken_strings(text: str) -> list[tuple[int, int]]:
@@ -104,14 +126,14 @@ def unbroken_strings(text: str) -> list[tuple[int, int]]:
 
 def random_strings(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans of strings that look random, at the set false discovery rate; overlapping ones become one."""
-    tested = []
+    places: dict[str, list[tuple[int, int]]] = {}
     for start, end in unbroken_strings(text):
         if not any(s < end and start < e for s, e in taken):
-            tested.append((written_text_p_value(text[start:end]), start, end))
-    tested.sort()
-    good = [i for i, (p, _, _) in enumerate(tested, 1) if p <= FALSE_DISCOVERY_RATE * i / len(tested)]
+            places.setdefault(text[start:end], []).append((start, end))
+    tested = sorted((p, string) for string in places if (p := written_text_p_value(string)) is not None)
+    good = [i for i, (p, _) in enumerate(tested, 1) if p <= FALSE_DISCOVERY_RATE * i / len(tested)]
     found: list[tuple[int, int]] = []
-    for start, end in sorted((s, e) for _, s, e in tested[: max(good, default=0)]):
+    for start, end in sorted(span for _, string in tested[: max(good, default=0)] for span in places[string]):
         if found and start < found[-1][1]:
             start, end = found[-1][0], max(end, found.pop()[1])
         found.append((start, end))

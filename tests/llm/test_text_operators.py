@@ -1,7 +1,9 @@
 """Operators that look at one text at a time, against plain versions of their rules."""
 
 import os
+import random
 import re
+import string
 from collections import defaultdict
 
 import pytest
@@ -70,6 +72,18 @@ def test_secrets_inside_assignments_and_paths():
     assert secret_scan.find_secrets("LONG_NAME_OF_A_SETTING=/usr/share/my-app_1/some-long-file-name") == []
 
 
+def test_recall_of_drawn_keys_beside_other_strings():
+    # Made-up credentials: drawn keys, alone and after many links and rule lines.
+    rng = random.Random(7)
+    links = " ".join(f"https://example.org/{i}/some-long-page-name/archive_of_all_letters {'-' * (20 + i)}" for i in range(30))
+    for size, least in [(20, 0.8), (25, 0.85), (40, 0.95), (64, 1.0)]:
+        keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=size)) for _ in range(400)]
+        for around in ("", links):
+            assert sum(key not in secret_scan.redact(f"{key} {around}") for key in keys) >= least * len(keys)
+    assert secret_scan.find_secrets(links) == []
+    assert keys[0] not in secret_scan.redact(f"{links * 100} {keys[0]}")
+
+
 def test_language_spans_of_mixed_text(spark):
     english, german = "the water and this weather with another mother ", "der Schnee und das Wetter mit einer schönen Straße "
     docs = spark.createDataFrame([(i, t * 8, x) for i, (t, x) in enumerate([(english, "en"), (german, "de")] * 5)], "doc_id long, text string, lang string")
