@@ -235,3 +235,19 @@ def identify(df: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_c
     return df.select(id_col, text_col).mapInArrow(
         label, f"`{id_col}` {kind}, lang_pred string, score double, spans array<struct<lang:string,words:bigint>>"
     )
+
+
+def keep_labelled(df: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows that get a language, with all their columns and the predicted language in ``lang_col``."""
+    shared = df.sparkSession.sparkContext.broadcast(model)
+    text_at, lang_at = df.columns.index(text_col), df.columns.index(lang_col)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [x["lang_pred"] for x in label_texts(shared.value, batch.column(text_at).to_pylist())]
+            columns = batch.columns
+            columns[lang_at] = pa.array(found, batch.schema.field(lang_at).type)
+            labelled = pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+            yield labelled.filter(pa.array([x != UNDETERMINED for x in found], pa.bool_()))
+
+    return df.mapInArrow(label, df.schema)
