@@ -87,5 +87,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two different sampled segmentations of every document."""
-    return segment_sampling.sample_segmentations(read(spark, data_dir, "documents"), token_counts.tokenizer_file(PIECES))
+    """Two different sampled segmentations of every document, with the digest of the text they decode to."""
+    model = token_counts.tokenizer_file(PIECES)
+    found = segment_sampling.sample_segmentations(read(spark, data_dir, "documents"), model)
+    return segment_sampling.decode_segmentations(found, model).withColumn("text_sha256", F.sha2("text", 256)).drop("text")

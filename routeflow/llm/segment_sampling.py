@@ -11,6 +11,9 @@ seeded by the row's key, so a repeated task gives the same sample.
 Pieces never reach across a space, so a text is a chain of units and each
 unit's lattice is the same wherever it occurs. Lattices are built and walked for
 many units together, one array step after another.
+
+Decoding gives back the very text: characters without a piece are spelt in bytes,
+and so is the character that stands for a space in pieces, where a text holds it.
 """
 
 from __future__ import annotations
@@ -29,8 +32,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 SPACE = "▁"
+# Stands for SPACE as a character of the text. No text can hold it, and it takes as many bytes.
+LITERAL_SPACE = "\ud800"
 SAMPLES = 2
 SLICE_CHARS = 1 << 20
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -44,7 +50,7 @@ class Lattice(NamedTuple):
     bound: np.ndarray  # per edge: node and running share, the share in the low 32 bits
     target: np.ndarray  # per edge: the next node, or -1 at the end of the unit
     log_share: np.ndarray  # per edge: log of its share of the node's probability
-    token: np.ndarray  # per edge: its token, or minus the character to spell in bytes
+    token: np.ndarray  # per edge: its token, or -1 minus the character to spell in bytes
 
 
 class SegmentSampler:
@@ -84,7 +90,7 @@ class SegmentSampler:
 
         The total probability after each position gives the share of every piece there.
         """
-        chars = np.frombuffer("".join(units).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+        chars = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
         sizes = np.array([len(u) for u in units])
         ends, n = np.cumsum(sizes), len(chars)
         end = np.repeat(ends, sizes)
@@ -104,7 +110,7 @@ class SegmentSampler:
             at, prefix = at[inside], prefix[inside]
         alone = np.flatnonzero(spelt)
         width = 1 + sum((chars[alone] >= x).astype(np.int64) for x in (0x80, 0x800, 0x10000))
-        found.insert(0, (alone, alone + 1, -chars[alone], self.byte_score * width))
+        found.insert(0, (alone, alone + 1, -1 - chars[alone], self.byte_score * width))
         start, stop, token, score = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(start, kind="stable")
         start, stop, token, score = start[order], stop[order], token[order], score[order]
@@ -135,7 +141,7 @@ class SegmentSampler:
         return Lattice(dict(zip(units, (ends - sizes).tolist())), first, bound, target, log_share, token)
 
     def units(self, text: str | None) -> list[str]:
-        return _UNITS.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return _UNITS.findall(SPACE + text.replace(SPACE, LITERAL_SPACE).replace(" ", SPACE)) if text else []
 
     def sample(self, text: str | None, k: int, seed: int) -> list[tuple[list[int], float, float]]:
         """Up to ``k`` different segmentations: token ids, log-probability, inclusion probability."""
@@ -168,7 +174,7 @@ class SegmentSampler:
             ids = token[path]
             if (ids >= 0).all():
                 return ids.tolist()
-            return [t for x in ids.tolist() for t in ([x] if x >= 0 else [self.bytes[b] for b in chr(-x).encode()])]
+            return [t for x in ids.tolist() for t in ([x] if x >= 0 else [self.bytes[b] for b in chr(-1 - x).replace(LITERAL_SPACE, SPACE).encode()])]
 
         # Frontier: minus the key, order of entry, path so far, its length up to
         # the branch, and the edges at the branch that are used up.
@@ -244,6 +250,49 @@ def sample_segmentations(df: DataFrame, model: str, samples: int = SAMPLES, id_c
     return df.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, sample int, log_prob double, inclusion double, ids array<int>")
 
 
-def decode(model: str, ids: list[int]) -> str:
-    """The text of a segmentation."""
-    return sampler(model).model.decode(ids)
+@lru_cache(maxsize=1)
+def piece_bytes(path: str) -> pa.Array:
+    """What every token of a model file stands for, in bytes; control tokens stand for nothing."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+
+    def meaning(i: int) -> bytes:
+        if model.is_byte(i):
+            return bytes([int(model.id_to_piece(i)[1:-1], 16)])
+        if model.is_unknown(i):
+            return " \u2047 ".encode()
+        return b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
+
+    return pa.array([meaning(i) for i in range(model.get_piece_size())], pa.large_binary())
+
+
+def decode_ids(pieces: pa.Array, ids: pa.Array) -> pa.Array:
+    """The text of every list of token ids, without the space that encoding puts first."""
+    tokens = pieces.take(ids.flatten())
+    sizes = pc.fill_null(pc.binary_length(tokens), 0).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    bounds = ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
+    # The tokens lie one after another, so only the bounds between them change.
+    whole = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), tokens.buffers()[2] or pa.py_buffer(b"")])
+    try:
+        texts = whole.cast(pa.large_string())
+    except pa.ArrowInvalid:  # lists cut inside a spelt character
+        texts = pa.array([x.decode("utf-8", "replace") for x in whole.to_pylist()], pa.large_string())
+    texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+    return pc.if_else(ids.is_valid(), texts, None).cast(pa.string())
+
+
+def decode_segmentations(df: DataFrame, model: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
+    """The same rows with the text of their token ids in a new column; null ids have a null text."""
+    at = df.columns.index(ids_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in filter(len, batches):
+            sizes = np.cumsum(pc.fill_null(pc.list_value_length(whole.column(at)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(sizes // SLICE_CHARS)) + 1).tolist(), whole.num_rows]
+            for start, stop in zip(cuts[:-1], cuts[1:]):
+                batch = whole.slice(start, stop - start)
+                texts = decode_ids(piece_bytes(model), batch.column(at))
+                yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, text_col])
+
+    return df.mapInArrow(run, StructType([*df.schema.fields, StructField(text_col, StringType())]))

@@ -119,6 +119,21 @@ def test_sampled_segmentations_differ_and_decode(sampler):
         assert found == sampler.sample(text, 4, seed)
 
 
+def test_segmentations_decode_to_the_same_texts(spark):
+    path = token_counts.tokenizer_file("piece_bpe_32k.model")
+    texts = [*TEXTS[:-1], "\0", "a\0b", " ", "  two  ", "\u2581", "a\u2581 b", "\r\n\t", "\U0001f600\u200d \ufeff", "<s> <0x41> </s>"]
+    found = segment_sampling.sample_segmentations(rows(spark, texts), path, samples=3)
+    back = segment_sampling.decode_segmentations(found, path).collect()
+    assert {r.doc_id for r in back} == set(range(len(texts)))
+    assert [r.text for r in back] == [texts[r.doc_id] or "" for r in back]
+    # Null ids, a null among them, and a character cut in two.
+    spelt = [r.ids for r in back if texts[r.doc_id] == "\0"][0]
+    odd = spark.createDataFrame([(0, None), (1, [None, *spelt]), (2, [])], "doc_id int, ids array<int>")
+    assert [r.text for r in segment_sampling.decode_segmentations(odd, path).orderBy("doc_id").collect()] == [None, "\0", ""]
+    half = spark.createDataFrame([([segment_sampling.sampler(path).bytes[0xE2]],)], "ids array<int>")
+    assert segment_sampling.decode_segmentations(half, path).first().text == "\ufffd"
+
+
 def test_inclusion_scores_give_unbiased_totals(sampler):
     # Probability over inclusion sums to one on average, whatever was drawn.
     totals = [sum(2.718281828459045**log / share for _, log, share in sampler.sample("then", 3, seed)) for seed in range(3000)]
