@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeflow.llm import embedding_links, language, ngram_join, packing, quality_model, quality_rules, secret_scan, segment_sampling, token_counts
+from routeflow.llm import embedding_links, language, ngram_join, packing, quality_model, quality_rules, secret_scan, segment_sampling, token_counts, toxicity
 from routeflow.session import scratch_dir
 from routeflow.sources.tables import table_path
 
@@ -67,6 +67,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document with the labelled ones that speak for it; a quarter is held out of training."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    index = toxicity.fit(docs, labels.where(fold(4) != 2))
+    voters = F.transform("evidence", lambda e: F.concat_ws(":", e["id"], F.round(e["cosine"], 3), e["label"]))
+    return toxicity.score(docs, index).select(
+        "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        F.array_join(voters, ",").alias("evidence"),
+    )
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate links and groups of all embeddings; the smallest id of a group is kept."""
     found = embedding_links.near_duplicates(read(spark, data_dir, "embeddings"))
