@@ -183,15 +183,41 @@ def relay_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_several_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay each topic to a log of its own, then count these and the stored log in one stream."""
     run = scratch_dir(spark, "logs")
-    logs = {"car_log": stream_glob(data_dir, "car_log")}
-    for number, row in enumerate(_feed(spark, data_dir).select("topic").distinct().orderBy("topic").collect()):
-        out = f"{run}/topic-{number}"
-        jobs.wait(jobs.relay_to_log(spark, _feed_stream(spark, data_dir, [row.topic]), f"{out}/log", f"{out}/bad", f"{out}/checkpoint"))
-        logs[f"topic/{row.topic}"] = f"{out}/log/*/*/*"
+    topics = [row.topic for row in _feed(spark, data_dir).select("topic").distinct().orderBy("topic").collect()]
+    relayed = {name: f"{run}/topic-{number}" for number, name in enumerate(topics)}
+    jobs.wait(jobs.relay_topics(spark, _feed_stream(spark, data_dir), relayed, f"{run}/bad", f"{run}/relay-checkpoint"))
+    logs = {"car_log": stream_glob(data_dir, "car_log"), **{f"topic/{name}": f"{out}/*/*/*" for name, out in relayed.items()}}
     jobs.wait(jobs.count_logs(log.read_logs_stream(spark, logs), f"{run}/counts", f"{run}/checkpoint"))
     return jobs.read_log_totals(spark, f"{run}/counts")
 
 
+def shared_log(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
+    """Relay the topics into the stored log while a second writer appends each driver's current report.
+
+    The topics are replayed in two steps, and the second writer appends between them.
+    """
+    run = scratch_dir(spark, "shared-log")
+    topic.stage(_feed(spark, data_dir), f"{run}/topic", files)
+    log.load(read_table(spark, data_dir, "car_log"), f"{run}/log")
+    table = fleet.read_keyed_table(read_table(spark, data_dir, "driver_state"))
+    written = []
+
+    def second_writer(batch_id: int) -> None:
+        if not written:
+            written.append(batch_id)
+            log.append(fleet.log_records(table, DEFAULT_LOG_TIME), f"{run}/log", ["driverId"])
+
+    stream = topic.read_topic_stream(spark, f"{run}/topic", options={"maxFilesPerTrigger": str(max(1, files // 2))})
+    jobs.wait(jobs.relay_to_log(spark, stream, f"{run}/log", f"{run}/quarantine", f"{run}/checkpoint", after_batch=second_writer))
+    stored = log.read_log(spark, f"{run}/log")
+    origin = (
+        F.when(F.col("src_topic").isNotNull(), F.concat_ws("/", F.lit("topic"), *jobs.SOURCE_ID))
+        .when(F.col("driverId").isNotNull(), F.concat_ws("/", F.lit("table"), "driverId"))
+        .otherwise(F.concat_ws("/", F.lit("log"), "shard", "seq"))
+    )
+    return stored.select(origin.alias("origin"), "shard", "seq", "key", "value")
+
+
 def batch_counts_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_dir(spark, "topic-counts")
     jobs.wait(jobs.count_batches(_feed_stream(spark, data_dir), f"{run}/counts", f"{run}/checkpoint", by=("topic",)))

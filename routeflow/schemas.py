@@ -142,6 +142,15 @@ ALTERNATE_ROUTE_TABLE = _s(
     ("linkDst", StringType()),
 )
 
+# Measured figures of link endpoints, in the direction that leaves them.
+LINK_METRICS = _s(
+    ("linkid", StringType()),
+    ("pe_name", StringType()),
+    ("latency_ms", IntegerType()),
+    ("bandwidth_mbps", IntegerType()),
+    ("packet_rate", IntegerType()),
+)
+
 TABLES = {
     "car_feed": CAR_FEED,
     "car_log": CAR_LOG,
@@ -151,4 +160,5 @@ TABLES = {
     "route_requests": ROUTE_REQUESTS,
     "maintenance": MAINTENANCE,
     "adjacency": ADJACENCY,
+    "link_metrics": LINK_METRICS,
 }

@@ -26,7 +26,7 @@ from routeflow.sources import keyed_table, log
 from routeflow.session import path_exists
 
 AVAILABLE_NOW = {"availableNow": True}
-SOURCE_ID = ["src_topic", "src_partition", "src_offset"]
+SOURCE_ID = log.SOURCE_ID
 
 
 def wait(query: StreamingQuery) -> StreamingQuery:
@@ -191,15 +191,30 @@ def relay_to_log(
     checkpoint: str,
     shards: int = log.DEFAULT_SHARDS,
     trigger: dict | None = None,
+    after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Parse the topic, re-encode valid reports and append them to the log.
 
     A record is appended once, however late or often it is delivered: each
-    batch leaves out the record ids that earlier batches have stored, read only
-    within the batch's range of offsets. Invalid lines go to
+    batch leaves out the record ids that earlier batches have stored. Invalid lines go to
     ``quarantine_dir``. A failed write fails the batch, which then runs again
-    and replaces what it had written.
+    and replaces what it had written. Others may append to the same log meanwhile.
+    ``after_batch`` is called with the id of every batch once it is stored.
     """
+    return relay_topics(spark, stream, {None: log_dir}, quarantine_dir, checkpoint, shards, trigger, after_batch)
+
+
+def relay_topics(
+    spark: SparkSession,
+    stream: DataFrame,
+    logs: dict[str | None, str],
+    quarantine_dir: str,
+    checkpoint: str,
+    shards: int = log.DEFAULT_SHARDS,
+    trigger: dict | None = None,
+    after_batch: Callable[[int], None] | None = None,
+) -> StreamingQuery:
+    """Relay each topic to the log that ``logs`` names for it, in one stream; None stands for all topics."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = T.with_report(batch.select(*fleet.RECORD_ID, "kafka_ts", "key", "value")).persist()
@@ -213,18 +228,17 @@ def relay_to_log(
                 "kafka_ts",
                 T.long_key(F.col("driverId")).alias("key"),
                 T.report_bytes(T.LOG_SEPARATOR).alias("value"),
+                F.lit(dt.datetime.now(dt.timezone.utc)).alias("ingest_ts"),
             )
-            records = records.dropDuplicates(SOURCE_ID)
-            if path_exists(batch.sparkSession, log_dir):
-                low, high = records.agg(F.min("src_offset"), F.max("src_offset")).first()
-                stored = log.read_log(batch.sparkSession, log_dir).where(F.col("batch_id") < batch_id)
-                stored = stored.where(F.col("src_offset").between(F.lit(low), F.lit(high)))
-                records = records.join(stored.select(*SOURCE_ID), SOURCE_ID, "left_anti")
-            records = records.withColumn("ingest_ts", F.lit(dt.datetime.now(dt.timezone.utc)))
-            records = records.withColumn("shard", log.shard_of(F.col("key"), shards))
-            log.append(records, log_dir, ["kafka_ts", *SOURCE_ID], batch_id)
+            records = records.withColumn("shard", log.shard_of(F.col("key"), shards)).dropDuplicates(SOURCE_ID)
+            for topic, log_dir in logs.items():
+                chosen = records if topic is None else records.where(F.col("src_topic") == topic)
+                new = log.without_stored(chosen, log_dir, checkpoint, batch_id)
+                log.append(new, log_dir, ["kafka_ts", *SOURCE_ID], checkpoint, batch_id)
         finally:
             parsed.unpersist()
+        if after_batch:
+            after_batch(batch_id)
 
     return start_query(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger)
 

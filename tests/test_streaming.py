@@ -211,3 +211,50 @@ def test_read_topic_subscribes_to_named_topics(spark):
     one = fleet_queries.read_topic(spark, d, topics=[topics[-1]])
     assert one.count() == feed.where(F.col("topic") == topics[-1]).count()
     assert {r.topic for r in one.select("topic").distinct().collect()} == {topics[-1]}
+
+
+def made_up_records(spark, ids):
+    rows = [(i, bytearray(str(i).encode()), bytearray(b"v"), 0, T0) for i in ids]
+    return spark.createDataFrame(rows, "driverId long, key binary, value binary, shard int, ingest_ts timestamp")
+
+
+def cached_tables(spark):
+    return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+
+def test_two_writers_share_a_log(spark, tmp_dir):
+    src, out = os.path.join(tmp_dir, "topic"), os.path.join(tmp_dir, "run")
+    old = spark.createDataFrame([(0, 7, T0, None, bytearray(b"x")), (1, 7, T0, None, None), (0, 7, T0, None, bytearray(b"x"))], "shard int, seq long, ingest_ts timestamp, key binary, value binary")
+    log.load(old, f"{out}/log")
+    cached = cached_tables(spark)
+    relay = lambda: jobs.wait(jobs.relay_to_log(spark, topic.read_topic_stream(spark, src + "/*/*.parquet"), f"{out}/log", f"{out}/q", f"{out}/ck"))
+    for step in range(3):
+        # Every step also brings back a record of the one before.
+        stage(spark, src, f"b{step}", [("t", 10 * step + i, f"{i},1,0,0,a") for i in range(-10 if step else 0, 3)])
+        relay()
+        log.append(made_up_records(spark, [100 + step, 200 + step]), f"{out}/log")
+    # Without its commit mark, the last batch runs again and replaces its own records only.
+    for name in ("2", ".2.crc"):
+        os.rename(f"{out}/ck/commits/{name}", f"{tmp_dir}/commit{name}")
+    relay()
+    stored = log.read_log(spark, f"{out}/log").collect()
+    relayed = sorted(r.src_offset for r in stored if r.src_topic)
+    valid = {10 * step + i for step in range(3) for i in range(-10 if step else 0, 3)}
+    assert relayed == sorted(valid)
+    assert sorted(r.driverId for r in stored if r.driverId) == [100, 101, 102, 200, 201, 202]
+    assert len({(r.shard, r.seq) for r in stored}) == len(stored) == len(valid) + 6 + 2
+    assert sorted(r.seq for r in stored if r.batch_id) == list(range(8, 8 + len(valid) + 6))
+    assert cached_tables(spark) == cached
+
+
+def test_shared_log_keeps_every_record(spark):
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.001")
+    found = fleet_queries.shared_log(spark, d).collect()
+    kinds = [r.origin.split("/")[0] for r in found]
+    old = spark.read.parquet(f"{d}/car_log.parquet").select("shard", "seq").distinct()
+    assert kinds.count("log") == old.count()
+    assert kinds.count("table") == spark.read.parquet(f"{d}/driver_state.parquet").select("driverId").distinct().count()
+    assert kinds.count("topic") == fleet.valid_reports(spark.read.parquet(f"{d}/car_feed.parquet")).count()
+    assert len({r.origin for r in found}) == len({(r.shard, r.seq) for r in found}) == len(found)
