@@ -174,6 +174,21 @@ def ingest_event_time_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_to_table(spark, data_dir, ordering="event_time")
 
 
+def ingest_with_compaction(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
+    """Ingest the topic in several steps, compacting the driver table on the way and at the end.
+
+    Returns the rows as stored, one per driver.
+    """
+    run = scratch_dir(spark, "ingest-compacted")
+    topic.stage(_feed(spark, data_dir), f"{run}/topic", files)
+    stream = topic.read_topic_stream(spark, f"{run}/topic", options={"maxFilesPerTrigger": str(max(1, files // 4))})
+    state = read_table(spark, data_dir, "driver_state")
+    outputs = [f"{run}/{name}" for name in ("table", "quarantine", "counts", "checkpoint")]
+    jobs.wait(jobs.ingest_to_table(spark, stream, state, *outputs, compact_every=2))
+    jobs.compact_driver_table(spark, f"{run}/table")
+    return jobs.read_stored_reports(spark, f"{run}/table")
+
+
 def relay_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_dir(spark, "relay")
     jobs.wait(jobs.relay_to_log(spark, _feed_stream(spark, data_dir), f"{run}/log", f"{run}/quarantine", f"{run}/checkpoint"))

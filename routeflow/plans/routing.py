@@ -62,9 +62,15 @@ def alternate_rows(alternates: DataFrame, as_of_ms: int) -> DataFrame:
     )
 
 
-def write_route_table(rows: DataFrame, table_dir: str, run_id: int) -> None:
-    """Upsert one run's rows; replaying the same run replaces its own write."""
-    keyed_table.write_batch(rows, table_dir, run_id)
+def write_route_table(rows: DataFrame, table_dir: str) -> DataFrame:
+    """Upsert one run's rows and read them back.
+
+    Every run is a write of its own, also one for the same date: it replaces rows of
+    equal key and deletes none.
+    """
+    write_id = max(keyed_table.write_ids(rows.sparkSession, table_dir), default=-1) + 1
+    keyed_table.write_batch(rows, table_dir, write_id)
+    return rows.sparkSession.read.parquet(f"{table_dir}/{keyed_table.WRITE_ID}={write_id}")
 
 
 def read_route_table(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
@@ -82,8 +88,7 @@ def current_route_job(
     """
     routes = paths.all_pairs_routes(live_graph(link_scores))
     rows = current_routes(routes, as_of_ms)
-    write_route_table(rows, table_dir, as_of_ms)
-    return spark.read.parquet(f"{table_dir}/{keyed_table.WRITE_ID}={as_of_ms}")
+    return write_route_table(rows, table_dir)
 
 
 def alternate_route_job(
@@ -100,10 +105,9 @@ def alternate_route_job(
     """
     live = live_graph(link_scores)
     routes = paths.all_pairs_routes(live)
-    write_route_table(current_routes(routes, as_of_ms), route_table_dir, as_of_ms)
+    write_route_table(current_routes(routes, as_of_ms), route_table_dir)
     alts = reroute.alternate_routes(routes, live)
-    write_route_table(alternate_rows(alts, as_of_ms), alternate_table_dir, as_of_ms)
-    return spark.read.parquet(f"{alternate_table_dir}/{keyed_table.WRITE_ID}={as_of_ms}")
+    return write_route_table(alternate_rows(alts, as_of_ms), alternate_table_dir)
 
 
 def stale_routes(

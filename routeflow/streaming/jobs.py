@@ -118,6 +118,7 @@ def ingest_to_table(
     checkpoint: str,
     ordering: str = "arrival",
     trigger: dict | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep each driver's latest report in a keyed table, from a topic stream.
 
@@ -127,6 +128,8 @@ def ingest_to_table(
     batch, with its ordering columns, to write ``batch_id + 1`` of the table.
     ``ordering="arrival"`` lets the latest arrival win; ``"event_time"`` lets
     the greatest event time win, so late reports never overwrite newer ones.
+    After every ``compact_every`` batches the table is compacted, so that readers and
+    later compactions need not go through all batches since its start.
     """
     order = ORDERINGS[ordering]
     if not path_exists(spark, f"{table_dir}/write_id=0/_SUCCESS"):
@@ -149,11 +152,24 @@ def ingest_to_table(
             keyed_table.write_batch(winners, table_dir, batch_id + 1)
         finally:
             parsed.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_driver_table(spark, table_dir)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return start_query(writer, trigger)
 
 
+def compact_driver_table(spark: SparkSession, table_dir: str) -> None:
+    """Store one row per driver in place of all write batches so far."""
+    keyed_table.compact(spark, table_dir, ["driverId"], ["_order"])
+
+
+def read_stored_reports(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows as stored, each with the topic record that wrote it (NULL for a seeded row)."""
+    from_topic = lambda name: F.when(F.col("_order.tier") == 1, F.col(f"_order.{name}")).alias(name)
+    return keyed_table.read_rows(spark, table_dir).select(*T.REPORT_FIELDS, *[from_topic(c) for c in fleet.RECORD_ID])
+
+
 def read_driver_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current report per driver of a table written by :func:`ingest_to_table`."""
     current = keyed_table.read_current(spark, table_dir, ["driverId"], ["_order"])

@@ -3,10 +3,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from routeflow.functions import telemetry as T
 from routeflow.operators import fleet, paths, reroute, topology
 from routeflow.plans import fleet_queries, routing
 from routeflow.schemas import CAR_FEED, DRIVER_STATE, LINK_SCORES, SCORE_UPDATES
-from routeflow.sources import log, topic
+from routeflow.sources import keyed_table, log, topic
 from routeflow.streaming import jobs
 from routeflow.streaming import reroute as stream_reroute
 
@@ -258,3 +259,46 @@ def test_shared_log_keeps_every_record(spark):
     assert kinds.count("table") == spark.read.parquet(f"{d}/driver_state.parquet").select("driverId").distinct().count()
     assert kinds.count("topic") == fleet.valid_reports(spark.read.parquet(f"{d}/car_feed.parquet")).count()
     assert len({r.origin for r in found}) == len({(r.shard, r.seq) for r in found}) == len(found)
+
+
+def test_ingest_goes_on_in_a_compacted_table(spark, tmp_dir):
+    src, out = os.path.join(tmp_dir, "topic"), os.path.join(tmp_dir, "run")
+    args = (f"{out}/table", f"{out}/quarantine", f"{out}/counts", f"{out}/checkpoint")
+    ingest = lambda: jobs.wait(
+        jobs.ingest_to_table(spark, topic.read_topic_stream(spark, src + "/*/*.parquet"), state_table(spark), *args, compact_every=2)
+    )
+    stored = lambda: sorted(
+        (r.driverId, r.timeStamp, r.topic, r.offset) for r in jobs.read_stored_reports(spark, f"{out}/table").collect()
+    )
+    for step, lines in enumerate([["1,20,0,0,a", "2,5,0,0,a"], ["1,10,0,0,b"], ["3,7,0,0,b", "bad"]]):
+        stage(spark, src, f"b{step}", [("t", 10 * step + i, line) for i, line in enumerate(lines)])
+        ingest()
+    # The first two batches are compacted with the seed; the third lies beside them.
+    assert keyed_table.compacted_through(spark, f"{out}/table") == 2
+    assert stored() == [(1, 10, "t", 10), (2, 5, "t", 1), (3, 7, "t", 20), (9, 1, None, None)]
+    # A compaction that was stopped leaves its folder without a mark, and readers pass it over.
+    os.makedirs(f"{out}/table/_compacted/3")
+    with open(f"{out}/table/_compacted/3/part-0.parquet", "w") as unfinished:
+        unfinished.write("cut off")
+    assert len(stored()) == 4
+    jobs.compact_driver_table(spark, f"{out}/table")
+    assert keyed_table.compacted_through(spark, f"{out}/table") == 3
+    assert stored() == [(1, 10, "t", 10), (2, 5, "t", 1), (3, 7, "t", 20), (9, 1, None, None)]
+    assert len(keyed_table.replaced_folders(spark, f"{out}/table")) == 5
+    # Replaying the last batch after the compaction changes nothing.
+    for name in ("2", ".2.crc"):
+        os.rename(f"{out}/checkpoint/commits/{name}", f"{tmp_dir}/commit{name}")
+    ingest()
+    assert stored() == [(1, 10, "t", 10), (2, 5, "t", 1), (3, 7, "t", 20), (9, 1, None, None)]
+
+
+def test_compacted_ingest_equals_plain_ingest(spark):
+    from tests.conftest import data_dir
+
+    for name in ("sf0.001", "odd"):
+        d = data_dir(name)
+        compacted = fleet_queries.ingest_with_compaction(spark, d)
+        rows = sorted(map(repr, compacted.select(*T.REPORT_FIELDS).collect()))
+        assert rows == sorted(map(repr, fleet_queries.ingest_to_table(spark, d).collect()))
+        latest = {r.driverId: r.topic for r in compacted.collect()}
+        assert {i for i, t in latest.items() if t} == {r.driverId for r in fleet_queries.latest_by_key(spark, d).collect()}
