@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeflow.functions import telemetry as T
+from routeflow.operators.periods import periods
 from routeflow.sources import keyed_table, log
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -142,6 +143,23 @@ def late_reports(valid: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     )
 
 
+def driver_status_periods(valid: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Periods in which a driver kept one status, from valid reports, once each.
+
+    A driver's reports go by event time, then by arrival. A period ends with the first
+    report of another status; the last one is open. Its place is that of its first report.
+    """
+    order = ["timeStamp", *ARRIVAL]
+    bucket = F.floor(F.col("timeStamp") / bucket_ms)
+    found = periods(valid, ["driverId"], order, "status", bucket, ["longitude", "latitude"])
+    return found.select(
+        "driverId", "status",
+        F.col("first.timeStamp").alias("started_at"), F.col("next.timeStamp").alias("ended_at"), F.col("rows").alias("reports"),
+        *[F.col(f"{end}.{c}").alias(f"{name}_{c}") for end, name in (("first", "start"), ("last", "end")) for c in ("longitude", "latitude")],
+        *[F.col(f"first.{c}").alias(c) for c in RECORD_ID],
+    )
+
+
 def key_value_mismatch(valid_with_key: DataFrame) -> DataFrame:
     """Valid reports whose record key is missing or names another driver."""
     key_text = F.col("key").cast("string")

@@ -14,6 +14,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeflow.operators.periods import periods
+
 # A link endpoint reporting this status is down.
 DOWN_STATUS = 15
 # An endpoint whose total score is strictly above this is unhealthy.
@@ -205,6 +207,51 @@ def exclude_routers(live: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
+def endpoint_tickets(endpoints: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """``linkid, pe_name, tickets``: the maintenance windows of every endpoint that has any.
+
+    A ticket for a link counts for all its endpoints, one for a router for all
+    endpoints at that router, one for both for that endpoint, and one for neither for none.
+    """
+    window = F.struct("starts_at", "ends_at").alias("ticket")
+    named = lambda link, router: maintenance.where(
+        (F.col("linkid").isNotNull() == F.lit(link)) & (F.col("pe_name").isNotNull() == F.lit(router))
+    )
+    found = [
+        endpoints.join(named(True, False).select("linkid", window), "linkid"),
+        endpoints.join(named(False, True).select("pe_name", window), "pe_name"),
+        endpoints.join(named(True, True).select("linkid", "pe_name", window), ["linkid", "pe_name"]),
+    ]
+    every = found[0].unionByName(found[1]).unionByName(found[2])
+    return every.groupBy("linkid", "pe_name").agg(F.collect_set("ticket").alias("tickets"))
+
+
+def link_outages(link_scores: DataFrame, score_updates: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Periods in which an endpoint was down, and whether a maintenance ticket covers part of them.
+
+    An endpoint's status is the latest one written that is not NULL; the original
+    table is older than every update, and of writes at the same time the greatest counts.
+    ``started_at`` is NULL if the original table began the period, ``ended_at`` if none
+    has ended it. Periods and tickets include their start but not their end.
+    """
+    writes = score_writes(link_scores, score_updates).where(F.col("link_status_score").isNotNull())
+    writes = writes.groupBy("linkid", "pe_name", "_tier", "updated_at").agg(F.max("link_status_score").alias("status"))
+    writes = writes.withColumn("down", F.col("status") == DOWN_STATUS)
+    day = F.when(F.col("_tier") == 1, F.to_date("updated_at"))
+    found = periods(writes, ["linkid", "pe_name"], ["_tier", "updated_at"], "down", day).where("down")
+    outages = found.select(
+        "linkid", "pe_name", F.col("first.updated_at").alias("started_at"), F.col("next.updated_at").alias("ended_at")
+    )
+    tickets = endpoint_tickets(link_scores.select("linkid", "pe_name").union(score_updates.select("linkid", "pe_name")).distinct(), maintenance)
+    # Greatest and least pass over NULLs, which stand for no bound.
+    shares_time = lambda t: F.coalesce(
+        F.greatest(t["starts_at"], F.col("started_at")) < F.least(t["ends_at"], F.col("ended_at")), F.lit(True)
+    )
+    return outages.join(tickets, ["linkid", "pe_name"], "left").select(
+        "linkid", "pe_name", "started_at", "ended_at", F.coalesce(F.exists("tickets", shares_time), F.lit(False)).alias("planned")
+    )
+
+
 SCORE_FIELDS = ["link_status_score", "total_score", "cost"]
 
 

@@ -64,6 +64,10 @@ def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.late_reports(fleet.valid_reports(_feed(spark, data_dir), once=False))
 
 
+def driver_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.driver_status_periods(fleet.valid_reports(_feed(spark, data_dir)))
+
+
 def key_value_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.key_value_mismatch(fleet.valid_reports(_feed(spark, data_dir), extra=("key",), fields=["driverId"]))
 

@@ -89,6 +89,10 @@ def upsert_link_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def link_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topology.link_outages(*[read_table(spark, data_dir, t) for t in ("link_scores", "score_updates", "maintenance")])
+
+
 def shortest_paths(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Routes from ``source``; by default from the least router name."""
     live = _live(spark, data_dir)
@@ -171,6 +175,10 @@ def connected_routers(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.connected_routers(_live(spark, data_dir))
 
 
+def strongly_connected_routers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routing.strongly_connected_routers(_live(spark, data_dir))
+
+
 def route_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, live = read_table(spark, data_dir, "route_requests"), _live(spark, data_dir)
     asked = requests.select(F.col("src").alias("router")).distinct()

@@ -140,6 +140,26 @@ EXCLUDE_LINKS = f"""WITH {EDGES_CTE}, {_OPEN_TICKETS}, {_LINKS_LEFT}
 SELECT linkid, src, dst, total_score, cost FROM links_left"""
 EXCLUDE_ROUTERS = f"""WITH {EDGES_CTE}, {_OPEN_TICKETS}, {_ROUTERS_LEFT}
 SELECT linkid, src, dst, total_score, cost FROM routers_left"""
+LINK_OUTAGES = f"""WITH {UPDATED_SCORES_CTE},
+s AS (SELECT linkid, pe_name, tier, updated_at, max(link_status_score) = 15 AS down
+      FROM w WHERE link_status_score IS NOT NULL GROUP BY ALL),
+o AS (SELECT *, coalesce(lag(down) OVER e <> down, TRUE) AS starts
+      FROM s WINDOW e AS (PARTITION BY linkid, pe_name ORDER BY tier, updated_at)),
+p AS (SELECT *, lead(updated_at) OVER (PARTITION BY linkid, pe_name ORDER BY tier, updated_at) AS ended_at
+      FROM o WHERE starts)
+SELECT linkid, pe_name, updated_at AS started_at, ended_at,
+       EXISTS (SELECT 1 FROM maintenance t
+               WHERE (t.linkid IS NOT NULL OR t.pe_name IS NOT NULL)
+                 AND (t.linkid IS NULL OR t.linkid = p.linkid) AND (t.pe_name IS NULL OR t.pe_name = p.pe_name)
+                 AND (t.ends_at IS NULL OR t.starts_at < t.ends_at)
+                 AND (p.updated_at IS NULL OR t.ends_at IS NULL OR p.updated_at < t.ends_at)
+                 AND (p.ended_at IS NULL OR t.starts_at < p.ended_at)) AS planned
+FROM p WHERE down"""
+STRONGLY_CONNECTED_ROUTERS = f"""WITH RECURSIVE {EDGES_CTE},
+reach(a, b) AS (SELECT router, router FROM routers
+                UNION SELECT r.a, l.dst FROM reach r JOIN live l ON l.src = r.b),
+both_ways AS (SELECT x.a, x.b FROM reach x JOIN reach y ON x.a = y.b AND x.b = y.a)
+SELECT a AS router, min(b) AS component, count(*)::BIGINT AS size FROM both_ways GROUP BY a"""
 UPSERT_LINK_SCORES = f"""WITH {UPDATED_SCORES_CTE}
 SELECT linkid, pe_name, link_status_score, total_score, cost, updated_at FROM updated_scores"""
 
@@ -370,6 +390,17 @@ SELECT topic, "partition", "offset", driverId, key_text,
 FROM k
 WHERE key IS NULL OR key_text IS NULL OR NOT regexp_full_match(key_text, '[+-]?[0-9]+')
    OR TRY_CAST(key_text AS BIGINT) IS NULL OR TRY_CAST(key_text AS BIGINT) <> driverId"""
+DRIVER_STATUS_PERIODS = f"""WITH {VALID_FEED_CTE},
+o AS (SELECT *, row_number() OVER d AS n, coalesce(lag(status) OVER d <> status, TRUE) AS starts,
+             lead(timeStamp) OVER d AS following
+      FROM valid WINDOW d AS (PARTITION BY driverId ORDER BY timeStamp, kafka_ts, topic, "partition", "offset")),
+g AS (SELECT *, sum(starts::INT) OVER (PARTITION BY driverId ORDER BY n) AS run FROM o)
+SELECT driverId, status, arg_min(timeStamp, n) AS started_at,
+       (array_agg(following ORDER BY n))[-1] AS ended_at, count(*)::BIGINT AS reports,
+       arg_min(longitude, n) AS start_longitude, arg_min(latitude, n) AS start_latitude,
+       arg_max(longitude, n) AS end_longitude, arg_max(latitude, n) AS end_latitude,
+       arg_min(topic, n) AS topic, arg_min("partition", n) AS "partition", arg_min("offset", n) AS "offset"
+FROM g GROUP BY driverId, run, status"""
 DRIVER_REPORT_COUNTS = f"""WITH {VALID_FEED_CTE}
 SELECT driverId, count(*)::BIGINT AS reports, min(kafka_ts) AS first_seen, max(kafka_ts) AS last_seen,
        max(timeStamp) AS max_event_ts FROM valid GROUP BY driverId"""
@@ -486,6 +517,9 @@ ORACLES: dict[str, str] = {
     "latest_by_key": LATEST_BY_KEY,
     "latest_by_event_time": LATEST_BY_EVENT_TIME,
     "late_reports": LATE_REPORTS,
+    "driver_status_periods": DRIVER_STATUS_PERIODS,
+    "link_outages": LINK_OUTAGES,
+    "strongly_connected_routers": STRONGLY_CONNECTED_ROUTERS,
     "key_value_mismatch": KEY_VALUE_MISMATCH,
     "driver_report_counts": DRIVER_REPORT_COUNTS,
     "ingest_to_table": INGEST_TO_TABLE,

@@ -10,6 +10,7 @@ deletes none (a route that ceased to exist keeps its older ``date``).
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -271,6 +272,54 @@ def connected_routers(live: DataFrame, max_rounds: int | None = None) -> DataFra
     return labels.join(sizes, "label").select("router", F.col("label").alias("component"), "size")
 
 
+def _least_upstream(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """``router, least``: the smallest name among each router and all that reach it over ``edges``."""
+    found = names.select("router", F.col("router").alias("least"), F.lit(1).alias("_new"))
+    found, stats = paths.settle(found, F.sum("_new").alias("fresh"))
+    while stats["fresh"]:
+        sent = found.where("_new = 1").join(edges, F.col("router") == F.col("src")).select(F.col("dst").alias("router"), "least", F.lit(1).alias("_new"))
+        merged = found.withColumn("_new", F.lit(0)).unionByName(sent).groupBy("router").agg(F.min(F.struct("least", "_new")).alias("m"))
+        found, stats = paths.settle(merged.select("router", "m.*"), F.sum("_new").alias("fresh"))
+    return found.drop("_new")
+
+
+def strongly_connected_routers(live: DataFrame) -> DataFrame:
+    """Groups of routers that can all reach each other along live edges.
+
+    Each round gives every router the smallest name that reaches it. Those of one
+    name that reach its bearer in turn are a group, found by the same search
+    against the edges, and leave the graph. Edges between different names lie in
+    no group and are dropped. Before each round routers with no edge in or none out
+    leave alone, so that chains of single routers cost no rounds.
+    """
+    edges, stats = paths.settle(live.select("src", "dst").distinct())
+    names = topology.routers(live)
+    grouped = []
+    while stats["rows"]:
+        before = None
+        while before != stats["rows"]:
+            before = stats["rows"]
+            entered, left = edges.select(F.col("dst").alias("src")).distinct(), edges.select(F.col("src").alias("dst")).distinct()
+            edges, stats = paths.settle(edges.join(entered, "src", "left_semi").join(left, "dst", "left_semi").select("src", "dst"))
+        if not stats["rows"]:
+            break
+        least = _least_upstream(edges, topology.routers(edges))
+        name = lambda end: least.select(F.col("router").alias(end), F.col("least").alias(f"{end}_least"))
+        inside = edges.join(name("src"), "src").join(name("dst"), "dst").where("src_least = dst_least").select("src", "dst")
+        inside, _ = paths.settle(inside)
+        # Against the edges, and among one name's routers only, its bearer's search finds the group.
+        against = inside.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        back = _least_upstream(against, least.select("router")).withColumnRenamed("least", "back")
+        group, _ = paths.settle(least.join(back, "router").where("least = back").select("router", F.col("least").alias("component")))
+        grouped.append(group)
+        gone = lambda end: group.select(F.col("router").alias(end))
+        edges, stats = paths.settle(inside.join(gone("src"), "src", "left_anti").join(gone("dst"), "dst", "left_anti").select("src", "dst"))
+    alone = names.select("router", F.lit(None).cast("string").alias("component"))
+    found = reduce(DataFrame.unionByName, [alone, *grouped]).groupBy("router").agg(F.coalesce(F.max("component"), F.col("router")).alias("component"))
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "component").select("router", "component", "size")
+
+
 def upsert_link_scores_job(
     link_scores: DataFrame, score_updates: DataFrame, target_dir: str
 ) -> DataFrame:

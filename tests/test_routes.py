@@ -324,3 +324,32 @@ def test_relaxation_raises_instead_of_returning_partial_routes(spark):
     )
     with pytest.raises(RuntimeError, match="did not settle"):
         paths.relax(seeds, edges, ["source"], max_rounds=1)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_strong_components_of_random_digraphs(spark, seed):
+    rng = random.Random(seed)
+    names = [f"R{i:02d}" for i in range(14)]
+    edges = {(a, b) for a, b in (rng.sample(names, 2) for _ in range(18))}
+    live = spark.createDataFrame([(f"{a}{b}", a, b) for a, b in edges], "linkid string, src string, dst string")
+    reach = {n: {n} for n in names}
+    for _ in names:
+        for a, b in edges:
+            reach[a] |= reach[b]
+    # Reach sets grow along the edges, so as many passes as routers settle them.
+    used = {x for e in edges for x in e}
+    groups = {n: sorted(m for m in reach[n] if n in reach[m]) for n in used}
+    found = {r.router: (r.component, r.size) for r in routing.strongly_connected_routers(live).collect()}
+    assert found == {n: (g[0], len(g)) for n, g in groups.items()}
+    turned = live.select("linkid", F.col("dst").alias("src"), F.col("src").alias("dst"))
+    assert {r.router: (r.component, r.size) for r in routing.strongly_connected_routers(turned).collect()} == found
+
+
+def test_route_rows_of_an_equal_date_are_kept(spark, tmp_dir):
+    full = scores_from_edges(spark, SIX)
+    fewer = scores_from_edges(spark, [e for e in SIX if e[0] != "2"])
+    for scores in (full, fewer):
+        routing.current_route_job(spark, scores, f"{tmp_dir}/routes", 5)
+    table = routing.read_route_table(spark, f"{tmp_dir}/routes", routing.ROUTE_TABLE_KEY)
+    rows = {(r.sourceRouter, r.destRouter): r.path for r in table.collect()}
+    assert rows["A", "C"] == "A::C" and rows["A", "E"] == "A::B::D::E" and len(rows) == 12
