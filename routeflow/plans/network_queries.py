@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeflow.operators import paths, reroute, topology
+from routeflow.operators import limits, paths, reroute, topology
 from routeflow.plans import routing
 from routeflow.session import scratch_dir
 from routeflow.sources.tables import read_table
@@ -230,7 +230,12 @@ def stale_routes(
 def reroute_feasibility(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_RUN_MS) -> DataFrame:
     live = _live(spark, data_dir)
     alts = reroute.alternate_routes(paths.all_pairs_routes(live), live)
-    return routing.reroute_feasibility(alts, live, as_of_ms)
+    return routing.reroute_feasibility(alts, read_table(spark, data_dir, "link_metrics"), as_of_ms)
+
+
+def detours_within_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    live = _live(spark, data_dir)
+    return limits.detours_within_limits(paths.all_pairs_routes(live), live, read_table(spark, data_dir, "link_metrics"))
 
 
 def routes_with_drawn_costs(spark: SparkSession, data_dir: str, build: int = 0) -> DataFrame:

@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeflow.operators import paths, reroute, topology
+from routeflow.operators.limits import Limits, route_figures
 from routeflow.sources import keyed_table
 
 ROUTE_TABLE_KEY = ["sourceRouter", "destRouter"]
@@ -39,13 +40,15 @@ def current_routes(routes: DataFrame, as_of_ms: int) -> DataFrame:
     )
 
 
-def alternate_rows(alternates: DataFrame, as_of_ms: int) -> DataFrame:
+def alternate_rows(
+    alternates: DataFrame, as_of_ms: int, criteria: tuple[Column, ...] | None = None, more: tuple[str, ...] = ()
+) -> DataFrame:
     """Rows of the alternate route table for the detours of ``alternates``.
 
-    The four criteria columns are placeholders and always TRUE; see
-    :func:`reroute_feasibility` for measured criteria.
+    By default the criteria for latency, bandwidth and packet rate are placeholders and
+    always TRUE; see :func:`reroute_feasibility` for measured ones.
     """
-    yes = F.lit(True)
+    latency, bandwidth, packets = criteria or [F.lit(True)] * 3
     return alternates.select(
         F.concat_ws("_", "linkid", "sourceRouter", "destRouter").alias("id"),
         F.lit(as_of_ms).cast("long").alias("date"),
@@ -53,13 +56,14 @@ def alternate_rows(alternates: DataFrame, as_of_ms: int) -> DataFrame:
         "destRouter",
         F.array_join("orig_path", ROUTE_SEPARATOR).alias("originalPath"),
         F.array_join("alt_path", ROUTE_SEPARATOR).alias("alternatePath"),
-        yes.alias("latencyCriteria"),
-        yes.alias("bwCriteria"),
-        yes.alias("pktRateCriteria"),
-        yes.alias("isFeasible"),
+        latency.alias("latencyCriteria"),
+        bandwidth.alias("bwCriteria"),
+        packets.alias("pktRateCriteria"),
+        (latency & bandwidth & packets).alias("isFeasible"),
         "linkid",
         "linkSrc",
         "linkDst",
+        *more,
     )
 
 
@@ -336,61 +340,24 @@ def upsert_link_scores_job(
 # --- feasibility and drawn costs ------------------------------------------------
 
 def reroute_feasibility(
-    alternates: DataFrame,
-    live: DataFrame,
-    as_of_ms: int,
-    max_cost_increase: float = 0.5,
-    max_extra_hops: int = 2,
-    max_hop_score: int = topology.UNHEALTHY_ABOVE,
+    alternates: DataFrame, link_metrics: DataFrame, as_of_ms: int, limits: Limits = Limits()
 ) -> DataFrame:
     """Alternate route rows with measured criteria instead of placeholders.
 
-    latencyCriteria: the detour costs at most ``1 + max_cost_increase`` times
-    the original route. bwCriteria: every hop of the detour has a health
-    score of at most ``max_hop_score`` (no congested link). pktRateCriteria:
-    the detour has at most ``max_extra_hops`` more hops than the original.
-    isFeasible: all three hold.
+    latencyCriteria: the latencies of all hops add up to the limit at most.
+    bwCriteria, pktRateCriteria: every hop offers the least bandwidth and packet rate.
+    isFeasible: all three hold. A figure that is missing for a hop cannot show that its
+    limit is kept, so the criterion is FALSE and the measured value NULL.
     """
-    hop_scores = live.groupBy("linkid", "src", "dst").agg(
-        F.max(F.coalesce("total_score", F.lit(0))).alias("score")
-    )
-    hops = alternates.select(
-        *reroute.SCENARIO_ROUTE,
-        F.inline(
-            F.arrays_zip(
-                F.slice("alt_path", 1, F.col("alt_hops")).alias("src"),
-                F.slice("alt_path", 2, F.col("alt_hops")).alias("dst"),
-                F.col("alt_links").alias("hop_link"),
-            )
-        ),
-    )
-    worst = hops.join(
-        hop_scores,
-        (hops["hop_link"] == hop_scores["linkid"]) & (hops["src"] == hop_scores["src"]) & (hops["dst"] == hop_scores["dst"]),
-        "left",
-    ).groupBy(*[hops[c] for c in reroute.SCENARIO_ROUTE]).agg(F.max("score").alias("worst_score"))
-    rows = alternates.join(worst, reroute.SCENARIO_ROUTE, "left")
-    latency = F.col("alt_cost") <= F.col("orig_cost") * F.lit(1 + max_cost_increase)
-    bw = F.coalesce(F.col("worst_score"), F.lit(0)) <= F.lit(max_hop_score)
-    pkt = F.col("alt_hops") <= F.size("orig_path") - 1 + F.lit(max_extra_hops)
-    return rows.select(
-        F.concat_ws("_", "linkid", "sourceRouter", "destRouter").alias("id"),
-        F.lit(as_of_ms).cast("long").alias("date"),
-        "sourceRouter",
-        "destRouter",
-        F.array_join("orig_path", ROUTE_SEPARATOR).alias("originalPath"),
-        F.array_join("alt_path", ROUTE_SEPARATOR).alias("alternatePath"),
-        latency.alias("latencyCriteria"),
-        bw.alias("bwCriteria"),
-        pkt.alias("pktRateCriteria"),
-        (latency & bw & pkt).alias("isFeasible"),
-        "linkid",
-        "linkSrc",
-        "linkDst",
-        "orig_cost",
-        "alt_cost",
-        F.col("worst_score").alias("alt_worst_score"),
+    routes = alternates.select(
+        *reroute.SCENARIO_ROUTE, F.col("alt_hops").alias("hops"), F.col("alt_path").alias("path"), F.col("alt_links").alias("links")
     )
+    rows = alternates.join(route_figures(routes, link_metrics, reroute.SCENARIO_ROUTE), reroute.SCENARIO_ROUTE)
+    keeps = lambda test: F.coalesce(test, F.lit(False))
+    latency = keeps(F.col("latency_ms") <= limits.max_latency_ms)
+    bandwidth = keeps(F.col("bandwidth_mbps") >= limits.min_bandwidth_mbps)
+    packets = keeps(F.col("packet_rate") >= limits.min_packet_rate)
+    return alternate_rows(rows, as_of_ms, (latency, bandwidth, packets), ("orig_cost", "alt_cost", "latency_ms", "bandwidth_mbps", "packet_rate"))
 
 
 def drawn_costs(live: DataFrame, build: int, low: int = 1, high: int = 50) -> DataFrame:

@@ -3,9 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from routeflow.operators import paths, reroute, topology
+from routeflow.operators import limits, paths, reroute, topology
 from routeflow.plans import routing
-from routeflow.schemas import ADJACENCY, LINK_SCORES
+from routeflow.schemas import ADJACENCY, LINK_METRICS, LINK_SCORES
 from tests.graphs import best_routes, scores_from_edges
 
 # The six-node digraph with link ids 1-8 in the order the edges are listed.
@@ -295,14 +295,59 @@ def test_drawn_costs_repeat_per_build(spark):
 
 
 def test_feasibility_flags(spark):
-    scores = scores_from_edges(spark, SIX, unhealthy=[("3", "B")])
-    live = routing.live_graph(scores)
+    live = routing.live_graph(scores_from_edges(spark, SIX, unhealthy=[("3", "B")]))
     alts = reroute.alternate_routes(paths.all_pairs_routes(live), live)
-    rows = {r.id: r for r in routing.reroute_feasibility(alts, live, 0, max_cost_increase=0.2).collect()}
-    # B->E: 14 -> 20 is more than 20% dearer; A->E: 24 -> 25 is not.
-    assert rows["3_A_E"].latencyCriteria and not rows["3_B_E"].latencyCriteria
-    assert all(r.bwCriteria and r.pktRateCriteria for r in rows.values())
-    assert all(r.isFeasible == (r.latencyCriteria and r.bwCriteria and r.pktRateCriteria) for r in rows.values())
+
+    def flags(**changed):
+        # The detour of A->E runs A, C, E over links 2 and 5.
+        figures = {"2": (40, 20, 100), "5": (60, 30, 500), **changed}
+        rows = [(link, {"2": "A", "5": "C"}[link[-1]], *f) for link, f in figures.items()]
+        rows = [(link[-1], *rest) for link, *rest in rows]
+        found = routing.reroute_feasibility(alts, spark.createDataFrame(rows, LINK_METRICS), 0)
+        row = next(r for r in found.collect() if r.id == "3_A_E")
+        return row.latencyCriteria, row.bwCriteria, row.pktRateCriteria, row.isFeasible, row.latency_ms, row.bandwidth_mbps, row.packet_rate
+
+    assert flags() == (True, True, True, True, 100, 20, 100)
+    assert flags(**{"5": (61, 30, 500)}) == (False, True, True, False, 101, 20, 100)
+    assert flags(**{"5": (60, 19, 500)}) == (True, False, True, False, 100, 19, 100)
+    assert flags(**{"5": (60, 30, 99)}) == (True, True, False, False, 100, 20, 99)
+    assert flags(**{"5": (None, 30, 500)}) == (False, True, True, False, None, 20, 100)
+    assert flags(**{"5": (60, -1, 500)}) == (True, False, True, False, 100, None, 100)
+
+
+def simple_routes(edges, source):
+    """Every route without loops over ``(linkid, src, dst, cost, latency)``."""
+    found, open_routes = [], [(0, 0, (source,), (), 0)]
+    while open_routes:
+        cost, hops, path, links, latency = open_routes.pop()
+        for linkid, a, b, c, l in edges:
+            if a == path[-1] and b not in path:
+                open_routes.append((cost + c, hops + 1, (*path, b), (*links, linkid), latency + l))
+                found.append(open_routes[-1])
+    return found
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_detours_within_limits_equal_brute_force(spark, seed):
+    rng = random.Random(seed)
+    names = "ABCDEFG"
+    pairs = [rng.sample(names, 2) for _ in range(28)]
+    edges = [(str(i), a, b, rng.randrange(1, 6)) for i, (a, b) in enumerate(pairs)]
+    unhealthy = [(e[0], e[1]) for e in rng.sample(edges, 7)]
+    live = routing.live_graph(scores_from_edges(spark, edges, unhealthy))
+    figures = {e[0]: (rng.randrange(0, 50), rng.choice([10, 20, 30, 40]), rng.choice([100, 200, None, -3, 300])) for e in edges}
+    metrics = spark.createDataFrame([(e[0], e[1], *figures[e[0]]) for e in edges if e[0] != "0"], LINK_METRICS)
+    routes = paths.all_pairs_routes(live)
+    usable = [(*e, figures[e[0]][0]) for e in edges if e[0] != "0" and figures[e[0]][1] >= 20 and (figures[e[0]][2] or 0) >= 100]
+    want = {}
+    for r in reroute.impacted_routes(routes, topology.unhealthy_links(live)).collect():
+        left = [e for e in usable if e[:3] != (r.linkid, r.linkSrc, r.linkDst)]
+        allowed = [x for x in simple_routes(left, r.sourceRouter) if x[2][-1] == r.destRouter and x[4] <= 100]
+        if allowed:
+            want[r.linkid, r.linkSrc, r.linkDst, r.sourceRouter, r.destRouter] = min(allowed)
+    found = limits.detours_within_limits(routes, live, metrics.union(metrics))
+    got = {tuple(r[:5]): (r.cost, r.hops, tuple(r.path), tuple(r.links), r.latency_ms) for r in found.collect()}
+    assert got == want and got
 
 
 def test_drawn_cost_routes_match_dijkstra(spark):
