@@ -13,8 +13,8 @@ cut into fragments, and documents are compared fragment by fragment:
    separately in coarse fragments of the order and added up per pair.
 3. Two members of a hub that are not both linked with it can still be linked
    with each other. Their difference is that of their differences from the hub,
-   so they must share one of those few n-grams, and only pairs that share an
-   early one, by rarity, are compared.
+   so they must share one of the first of these, and only such pairs are compared,
+   unless other hubs connect them already.
 
 Groups of near copies thus cost about one comparison per member, not one per
 pair, while no link between different texts is lost to the components.
@@ -45,6 +45,7 @@ COUNTER_BITS = 20
 COUNTER_BLOCK = 1 << 12
 RARE_SHARE = 0.6
 ROWS_PER_BATCH = 1 << 18
+HEAVY_SETS = 1000
 
 
 def ngram_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -202,11 +203,11 @@ def common_counters(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _fragment_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``fragment, k``: the fragment hashes of every set."""
+    """``fragment, k``: the fragment hashes of every set, once per task that holds copies of it."""
     packed = np.packbits(common_counters(docs, words)).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, hashes, keys, size = Levels(percent), [], [], 0
+        levels, hashes, keys, size, known = Levels(percent), [], [], 0, set()
         common = np.unpackbits(np.frombuffer(packed, dtype=np.uint8)).astype(bool)
 
         def rows() -> pa.RecordBatch:
@@ -215,9 +216,11 @@ def _fragment_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
         for batch in batches:
             for _, grams in ngram_sets(batch.column(1), words):
-                if len(grams):
+                key = set_key(grams)
+                if key and key not in known:
+                    known.add(key)
                     hashes.append(fragment_hashes(grams, levels, common))
-                    keys.append(set_key(grams))
+                    keys.append(key)
                     size += len(hashes[-1])
                 if size >= ROWS_PER_BATCH:
                     yield rows()
@@ -256,10 +259,6 @@ def _hubs(fragments: DataFrame) -> DataFrame:
     return shared.join(weights, "k").withColumn("hub", best).where("k <> hub").select("k", "hub").distinct()
 
 
-def _linked(size_a: Column, size_b: Column, overlap: Column, percent: int) -> Column:
-    return 100 * overlap >= percent * (size_a + size_b - overlap)
-
-
 def _beside_hub(pairs: DataFrame, segments: DataFrame, compared: Column) -> DataFrame:
     """``hub, k, n, hub_n`` and a comparison for every pair and coarse fragment."""
     of_hub = segments.select(F.col("k").alias("hub"), "part", F.col("grams").alias("hub_grams"))
@@ -267,44 +266,73 @@ def _beside_hub(pairs: DataFrame, segments: DataFrame, compared: Column) -> Data
     return parts.select("hub", "k", F.size("grams").alias("n"), F.size("hub_grams").alias("hub_n"), compared)
 
 
+def _overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
+    """``hub, k, n, hub_n, overlap``: overlaps counted per coarse fragment and added up."""
+    parts = _beside_hub(pairs, segments, F.size(F.array_intersect("grams", "hub_grams")).alias("overlap"))
+    return parts.groupBy("hub", "k").agg(*[F.sum(c).alias(c) for c in ("n", "hub_n", "overlap")])
+
+
+def _alike(percent: int) -> Column:
+    return 100 * F.col("overlap") >= percent * (F.col("n") + F.col("hub_n") - F.col("overlap"))
+
+
 def _open_members(members: DataFrame) -> DataFrame:
-    """The members that can be linked with another one while not both are linked with the hub.
+    """The members that can be linked with another one of the hub and are not yet connected with it.
 
     By the triangle inequality of the Jaccard distance, a member can only be
     linked with one that is linked with the hub if it is ``close`` to the hub.
     """
     count = lambda which: F.count(F.when(F.expr(which), 1))
     hubs = members.groupBy("hub").agg(
-        count("linked").alias("inner"), count("close AND NOT linked").alias("middle"), count("NOT linked").alias("outer")
+        count("linked").alias("inner"), count("close AND NOT linked").alias("middle"), count("NOT linked").alias("outer"),
+        (F.min("component") < F.max("component")).alias("apart"),
     )
     needed = F.expr("IF(linked, middle > 0, outer > 1 OR close AND inner > 0)")
-    return members.join(hubs.where("outer > 0"), "hub").where(needed).select("hub", "k", "n", "linked")
+    return members.join(hubs.where("outer > 0 AND apart"), "hub").where(needed).select("hub", "k", "n", "linked", "component")
 
 
 def _links_beside_hubs(members: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: linked members of one hub, where at least one is not linked with the hub."""
-    differs = F.concat(F.array_except("grams", "hub_grams"), F.array_except("hub_grams", "grams")).alias("differs")
-    parts = _beside_hub(members, segments, differs).groupBy("hub", "k").agg(F.flatten(F.collect_list("differs")).alias("differs"))
-    members = _stored(members.join(parts, ["hub", "k"]), "differences")
-    grams = members.select("hub", "k", "n", "linked", F.explode("differs").alias("gram"))
-    seen = grams.groupBy("hub", "gram").agg(F.count(F.lit(1)).alias("seen"))
-    rank = F.row_number().over(Window.partitionBy("hub", "k").orderBy("seen", "gram")) - 1
-    may_differ = lambda a, b: F.floor((a + b) * (100 - percent) / (100 + percent))
-    early = grams.join(seen, ["hub", "gram"]).withColumn("before", rank)
-    early = early.where((F.col("seen") > 1) & (F.col("before") <= may_differ(F.col("n"), F.col("n") * 100 / percent)))
-    early = _stored(early.select("hub", "gram", "k", "n", "linked", "before"), "early-grams")
-    a = early.where("NOT linked").select("hub", "gram", *[F.col(c).alias(f"{c}_a") for c in ("k", "n", "before")])
-    b = early.select("hub", "gram", *[F.col(c).alias(f"{c}_b") for c in ("k", "n", "before", "linked")])
-    fits = (F.col("before_a") + F.col("before_b") <= may_differ(F.col("n_a"), F.col("n_b"))) & (
-        F.col("linked_b") & (F.col("k_a") != F.col("k_b")) | (F.col("k_a") < F.col("k_b"))
+    """``a, b``: components with linked members of one hub, where at least one is not linked with the hub.
+
+    A member's difference from the hub lists the n-grams that the hub lacks first.
+    Unlike members have enough of those, so the hub's own n-grams, which all of them
+    lack, bring no pairs together. Two linked members differ in at most D n-grams, so the
+    first m that they share are among the first D + m of both lists. Pairs that share as many
+    are compared in coarse fragments, as members and hubs are.
+    """
+    lists = F.struct(F.array_except("grams", "hub_grams").alias("own"), F.array_except("hub_grams", "grams").alias("missing"))
+    parts = _beside_hub(members, segments, lists.alias("lists")).groupBy("hub", "k").agg(F.collect_list("lists").alias("lists"))
+    ordered = lambda name: F.sort_array(F.flatten(F.col(f"lists.{name}")))
+    differs = parts.select("hub", "k", F.concat(ordered("own"), ordered("missing")).alias("differs"))
+    may_differ = lambda a, b: F.floor((a + b) * (100 - percent) / (100 + percent)).cast("int")
+    most = may_differ(F.col("n"), F.col("n") * 100 / percent)
+    early = members.join(differs, ["hub", "k"]).withColumn("shares", F.floor(most / 2).cast("int") + 1)
+    first = F.slice("differs", F.lit(1), most + F.col("shares"))
+    early = early.select("hub", "k", "n", "linked", "component", "shares", F.size("differs").alias("size"), F.explode(first).alias("gram"))
+    side = lambda df, x: df.select("hub", "gram", *[F.col(c).alias(f"{c}_{x}") for c in ("k", "n", "component", "shares", "size", "linked")])
+    a, b = side(early.where("NOT linked"), "a"), side(early, "b")
+    fits = (F.col("component_a") != F.col("component_b")) & (F.col("linked_b") | (F.col("k_a") < F.col("k_b")))
+    needed = F.least("shares_a", "shares_b", F.greatest("size_a", "size_b") - may_differ(F.col("n_a"), F.col("n_b")))
+    pairs = a.join(b, (a["hub"] == b["hub"]) & (a["gram"] == b["gram"]) & fits).groupBy(a["hub"], "k_a", "k_b").agg(
+        F.count(F.lit(1)).alias("shared"), F.first(needed).alias("needed"), F.first("component_a").alias("a"), F.first("component_b").alias("b")
     )
-    same = (a["hub"] == b["hub"]) & (a["gram"] == b["gram"])
-    pairs = a.join(b, same & fits).select(a["hub"], "k_a", "k_b").distinct()
-    side = lambda x: members.select("hub", F.col("k").alias(f"k_{x}"), F.col("n").alias(f"n_{x}"), F.col("differs").alias(f"d_{x}"))
-    full = pairs.join(side("a"), ["hub", "k_a"]).join(side("b"), ["hub", "k_b"])
-    apart = F.size("d_a") + F.size("d_b") - 2 * F.size(F.array_intersect("d_a", "d_b"))
-    overlap = (F.col("n_a") + F.col("n_b") - apart) / 2
-    return full.where(_linked(F.col("n_a"), F.col("n_b"), overlap, percent)).select(F.col("k_a").alias("a"), F.col("k_b").alias("b"))
+    pairs = pairs.where("shared >= needed").groupBy(F.col("k_a").alias("k"), F.col("k_b").alias("hub")).agg(F.first("a").alias("a"), F.first("b").alias("b"))
+    pairs = _stored(pairs, "pairs-beside-hubs")
+    return pairs.join(_overlaps(pairs, segments), ["hub", "k"]).where(_alike(percent)).select("a", "b")
+
+
+def _with_classes(table: DataFrame, classes: DataFrame) -> DataFrame:
+    """``table`` with the component of every set.
+
+    A set that more than a thousandth of all documents share would send them all to one task.
+    There are less than a thousand such sets, so these are broadcast.
+    """
+    many = table.count() // HEAVY_SETS
+    heavy = classes.where(F.col("copies") > many).select("k", F.col("component").alias("heavy"))
+    marked = table.join(F.broadcast(heavy), "k", "left")
+    done = marked.where("heavy IS NOT NULL").withColumnRenamed("heavy", "component")
+    rest = marked.where("heavy IS NULL").drop("heavy").join(classes.where(F.col("copies") <= many).select("k", "component"), "k", "left")
+    return done.unionByName(rest)
 
 
 def similar_documents(
@@ -320,23 +348,24 @@ def similar_documents(
     """
     docs = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     table = _stored(_set_table(docs, words), "sets")
-    sets = table.where("n > 0").groupBy("k").agg(F.min("id").alias("id"), F.first("n").alias("n"))
+    sets = table.where("n > 0").groupBy("k").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     stars = _stored(_hubs(_fragment_table(docs, words, percent)), "hubs")
 
     used = stars.select(F.explode(F.array("k", "hub")).alias("k")).distinct().join(sets, "k").select("id")
     segments = _stored(_segments(docs.join(used, "id", "left_semi"), words), "segments")
-    overlaps = _beside_hub(stars, segments, F.size(F.array_intersect("grams", "hub_grams")).alias("overlap"))
-    members = overlaps.groupBy("hub", "k").agg(*[F.sum(c).alias(c) for c in ("n", "hub_n", "overlap")])
-    alike = lambda p: _linked(F.col("n"), F.col("hub_n"), F.col("overlap"), p)
-    members = _stored(members.select("hub", "k", "n", alike(percent).alias("linked"), alike(2 * percent - 100).alias("close")), "members")
-
-    links = members.where("linked").select(F.col("hub").alias("a"), F.col("k").alias("b"))
-    links = links.unionByName(_links_beside_hubs(_open_members(members), segments, percent))
-    first = lambda name: sets.select(F.col("k").alias(name), F.col("id").alias(f"{name}_id"))
-    ends = links.join(first("a"), "a").join(first("b"), "b").select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
-    groups = connected_components(ends)
-
-    classes = sets.join(groups.withColumnRenamed("node", "id"), "id", "left").select("k", F.coalesce("component", "id").alias("component"))
-    return table.join(classes, "k", "left").select(
+    members = _overlaps(stars, segments).select("hub", "k", "n", _alike(percent).alias("linked"), _alike(2 * percent - 100).alias("close"))
+    members = _stored(members, "members")
+
+    # Links with hubs connect most sets. Only sets of different components are still to be compared.
+    near = connected_components(members.where("linked").select(F.col("hub").alias("a"), F.col("k").alias("b")))
+    near = near.select(F.col("node").alias("k"), "component")
+    members = members.join(near, "k", "left").withColumn("component", F.coalesce("component", "k"))
+    wider = connected_components(_links_beside_hubs(_stored(_open_members(members), "open-members"), segments, percent))
+    wider = wider.select(F.col("node").alias("component"), F.col("component").alias("wider"))
+    groups = sets.join(near, "k", "left").withColumn("component", F.coalesce("component", "k")).join(wider, "component", "left")
+    groups = groups.select("k", "id", "copies", F.coalesce("wider", "component").alias("component"))
+    least = groups.groupBy("component").agg(F.min("id").alias("least"))
+    classes = groups.join(least, "component").select("k", "copies", F.col("least").alias("component"))
+    return _with_classes(table, classes).select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )

@@ -94,3 +94,29 @@ def test_chat_windows_read_back(spark):
     loss = [chat_windows.unescape(w.text[s.start : s.end]) for w in first for s in w.loss]
     assert loss == [text or "" for _, _, role, text in turns if role == "assistant"]
     assert [len(chat_windows.read_turns(w.text)) for w in windows if w.conv_id == 2] == [2]
+
+
+def test_near_copies_around_a_stranger_are_not_paired_twice(spark, monkeypatch):
+    """Many near copies, exact copies, and a text that shares passages with all of them without being linked."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(900)}" for _ in range(200)]
+    edited = lambda n: [f"x{rng.randrange(99)}" if i in chosen else w for chosen in [set(rng.sample(range(200), n))] for i, w in enumerate(base)]
+    texts = [edited(rng.randrange(0, 4)) for _ in range(60)] + [base] * 300
+    texts += [base[:120] + [f"y{k}-{i}" for i in range(80)] for k in range(5)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(6)
+
+    def pairs_of(links):
+        seen.append(links.count())
+        return connected_components(links)
+
+    seen = []
+    monkeypatch.setattr(ngram_join, "connected_components", pairs_of)
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs, words=3, percent=80).collect()}
+    shingles = [{tuple(t[i : i + 3]) for i in range(len(t) - 2)} for t in texts]
+    distinct = {frozenset(s): i for i, s in reversed(list(enumerate(shingles)))}
+    firsts = sorted(distinct.values())
+    alike = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    label = groups_of(firsts, [(i, j) for i in firsts for j in firsts if j < i and alike(shingles[i], shingles[j])])
+    assert found == {i: label[distinct[frozenset(s)]] for i, s in enumerate(shingles)}
+    # Links grow with the number of different texts, not with its square.
+    assert sum(seen) < 8 * len(firsts)
