@@ -14,8 +14,10 @@ differences in Unicode tables cannot change a result.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
+import numpy as np
 import regex
 import tiktoken
 from tokenizers import Tokenizer
@@ -24,6 +26,7 @@ MEMO_ENTRIES = 600_000
 # The pre-token pattern of byte-level BPE vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_OTHER_SPACE = re.compile(r" \s|\s ")
 _FIRST_NOT_LATIN = "ɐ"
 
 
@@ -53,6 +56,8 @@ class ByteBpe:
             if number not in added
         }
         self.merges = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.token_sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.token_sizes[list(ranks.values())] = [len(t) for t in ranks]
         self.split = regex.compile(PATTERN).findall
         self.added = re.compile("|".join(re.escape(t.content) for t in added.values())) if added else None
 
@@ -60,7 +65,10 @@ class ByteBpe:
         """The stretches of a text; None if it holds a special string, which cuts it elsewhere."""
         if self.added and self.added.search(text):
             return None
-        return _SAFE_SPACE.sub("\0 ", text).split("\0") if "\0" not in text else self._spaced(text)
+        if "\0" in text:
+            return self._spaced(text)
+        plain = text[:1] != " " and text[-1:] != " " and not _OTHER_SPACE.search(text)
+        return (text.replace(" ", "\0 ") if plain else _SAFE_SPACE.sub("\0 ", text)).split("\0")
 
     @staticmethod
     def _spaced(text: str) -> list[str]:
@@ -73,6 +81,24 @@ class ByteBpe:
             return self.merges.encode_ordinary(text)
         return self.library.encode(text, add_special_tokens=False).ids
 
+    def learn(self, texts: Iterable[list[str]], known: dict[str, bytes]) -> None:
+        """Add the ids of the texts' new stretches to ``known``, as little-endian 32-bit numbers.
+
+        Stretches after a text's first one start at a safe space, also when they are
+        strung together, so one call encodes all of them. The bytes that each token
+        stands for tell where a stretch ends.
+        """
+        new = set().union(*texts).difference(known)
+        strung = [s for s in new if s[:1] == " " and not s[1:2].isspace() and not s[-1].isspace() and (s.isascii() or max(s) < _FIRST_NOT_LATIN)]
+        if strung:
+            ids = np.array(self.merges.encode_ordinary("".join(strung)), dtype="<u4")
+            ends = np.cumsum([len(s.encode()) for s in strung])
+            cuts = [0, *(4 * (np.searchsorted(np.cumsum(self.token_sizes[ids]), ends) + 1)).tolist()]
+            raw = ids.tobytes()
+            known.update(zip(strung, [raw[a:b] for a, b in zip(cuts[:-1], cuts[1:])]))
+        for stretch in new.difference(strung):
+            known[stretch] = np.array(self.encode(stretch), dtype="<u4").tobytes()
+
     def whole_tokens(self) -> frozenset[str]:
         """Vocabulary strings that the merges leave as one token.
 

@@ -14,6 +14,7 @@ the pairs themselves.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -104,26 +105,9 @@ def compare_blocks(axes: np.ndarray, threshold: float, table: pa.Table) -> pa.Ta
     return pa.table({"id": ids[linked], "links": counts[linked], "near": ids[label[linked]]})
 
 
-def near_duplicates(df: DataFrame, threshold: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``id_col, n_links, component_id`` for every id.
-
-    ``n_links`` counts the other vectors with a cosine of ``threshold`` or
-    more; ``component_id`` is the smallest id reachable over such links. Null
-    and zero vectors, vectors with null, NaN or infinite parts, and vectors of
-    another length than most have no links. Ids must be integers and unique.
-
-    The PCA axes only decide how early a comparison stops, so they are fitted
-    on about ``PCA_SAMPLE`` rows.
-    """
-    spark = df.sparkSession
-    rows = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    lengths = rows.where("id IS NOT NULL AND size(vector) > 0").groupBy(F.size("vector").alias("d")).count()
-    most = lengths.orderBy(F.desc("count"), "d").first()
-    everything = df.select(id_col).distinct()
-    if most is None:
-        return everything.select(id_col, F.lit(0).cast("long").alias("n_links"), F.col(id_col).alias("component_id"))
-    dimension, n = most["d"], most["count"]
-    rows = rows.where((F.size("vector") == dimension) & F.col("id").isNotNull())
+def _links_of_length(rows: DataFrame, dimension: int, n: int, threshold: float) -> DataFrame:
+    """``id, links, near`` for the ``n`` vectors of one length."""
+    spark = rows.sparkSession
     drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < min(1.0, PCA_SAMPLE / n) * (1 << 30)).select("vector").toArrow()
     sample = np.array([v for v in drawn["vector"].to_pylist() if None not in v], dtype=np.float64).reshape(-1, dimension)
     axes = principal_axes(sample[np.isfinite(sample).all(axis=1) & (np.abs(sample) < 1e100).all(axis=1)])
@@ -140,7 +124,28 @@ def near_duplicates(df: DataFrame, threshold: float = 0.95, id_col: str = "vec_i
     pairs.groupBy("a", "b").applyInArrow(
         lambda table: compare_blocks(axes, threshold, table), "id long, links long, near long"
     ).write.parquet(found_path)
-    found = spark.read.parquet(found_path)
+    return spark.read.parquet(found_path)
+
+
+def near_duplicates(df: DataFrame, threshold: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """``id_col, n_links, component_id`` for every id.
+
+    ``n_links`` counts the other vectors with a cosine of ``threshold`` or
+    more; ``component_id`` is the smallest id reachable over such links. Null
+    and zero vectors, and vectors with null, NaN or infinite parts, have no
+    links. Only vectors of the same length are linked; each length that occurs is
+    compared by itself. Ids must be integers and unique.
+
+    The PCA axes only decide how early a comparison stops, so they are fitted
+    on about ``PCA_SAMPLE`` rows.
+    """
+    rows = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = rows.where("id IS NOT NULL AND size(vector) > 0")
+    everything = df.select(id_col).distinct()
+    lengths = rows.groupBy(F.size("vector").alias("d")).count().orderBy("d").collect()
+    if not lengths:
+        return everything.select(id_col, F.lit(0).cast("long").alias("n_links"), F.col(id_col).alias("component_id"))
+    found = reduce(DataFrame.union, [_links_of_length(rows.where(F.size("vector") == r["d"]), r["d"], r["count"], threshold) for r in lengths])
     totals = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("near").alias("b")))
     return (

@@ -184,8 +184,9 @@ def label_texts(model: LanguageModel, texts: list[str | None], penalty: float =
     """``lang_pred``, ``score`` and ``spans`` of each text.
 
     ``score`` is the share of letters labelled with the predicted language.
-    A text without letters, or only with scripts of no learned language, is
-    ``und`` with score 0. Spans count letter words: language and word count.
+    A text without letters is ``und`` with score 0. One whose letters all belong to
+    scripts of no learned language gets the nearest one, with score 0 and no
+    spans. Spans count letter words: language and word count.
     """
     out = []
     for part in _slices(texts):
@@ -195,7 +196,8 @@ def label_texts(model: LanguageModel, texts: list[str | None], penalty: float =
         for a, b in zip(letters.text_words[:-1], letters.text_words[1:]):
             use = known[a:b]
             if not use.any():
-                out.append({"lang_pred": UNDETERMINED, "score": 0.0, "spans": []})
+                nearest = model.languages[int(scores[a:b].sum(axis=0).argmax())] if a < b and model.languages else UNDETERMINED
+                out.append({"lang_pred": nearest, "score": 0.0, "spans": []})
                 continue
             path = best_path(scores[a:b][use], penalty)
             share = np.bincount(path, letters.word_lengths[a:b][use], minlength=len(model.languages))
@@ -238,16 +240,19 @@ def identify(df: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_c
 
 
 def keep_labelled(df: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows that get a language, with all their columns and the predicted language in ``lang_col``."""
+    """The rows with letters of a learned language's script, and the nearest such language in ``lang_col``.
+
+    Texts without letters, or in scripts of no learned language, are dropped. All columns are kept.
+    """
     shared = df.sparkSession.sparkContext.broadcast(model)
     text_at, lang_at = df.columns.index(text_col), df.columns.index(lang_col)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [x["lang_pred"] for x in label_texts(shared.value, batch.column(text_at).to_pylist())]
+            found = label_texts(shared.value, batch.column(text_at).to_pylist())
             columns = batch.columns
-            columns[lang_at] = pa.array(found, batch.schema.field(lang_at).type)
+            columns[lang_at] = pa.array([x["lang_pred"] for x in found], batch.schema.field(lang_at).type)
             labelled = pa.RecordBatch.from_arrays(columns, schema=batch.schema)
-            yield labelled.filter(pa.array([x != UNDETERMINED for x in found], pa.bool_()))
+            yield labelled.filter(pa.array([x["score"] > 0 for x in found], pa.bool_()))
 
     return df.mapInArrow(label, df.schema)

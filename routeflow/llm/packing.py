@@ -41,6 +41,8 @@ EPOCHS = 2
 GENERATIONS = 8
 POPULATION = 4
 
+TEXTS_PER_CALL = 1000
+
 Packing = list[list[int]]
 
 
@@ -57,12 +59,21 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe.load(vocabulary)
         pack = lambda ids: np.array(ids, dtype="<u4").tobytes()
-        known, end = byte_bpe.Memo(lambda stretch: pack(bpe.merges.encode_ordinary(stretch) if stretch.isascii() else bpe.encode(stretch))), pack([end_token])
+        known, end = {}, pack([end_token])
+
+        def encoded(texts: pa.Array) -> Iterator[bytes]:
+            for first in range(0, len(texts), TEXTS_PER_CALL):
+                part = texts[first : first + TEXTS_PER_CALL].to_pylist()
+                cut_up = [bpe.stretches(text) if text else [] for text in part]
+                if len(known) > byte_bpe.MEMO_ENTRIES:
+                    known.clear()
+                bpe.learn([stretches or [] for stretches in cut_up], known)
+                for text, stretches in zip(part, cut_up):
+                    yield (pack(bpe.encode(text)) if stretches is None else b"".join(map(known.__getitem__, stretches))) + end
+
         for batch in batches:
             docs, numbers, starts, lengths, sums, kept = [], [], [], [], [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                stretches = bpe.stretches(text) if text else []
-                ids = (pack(bpe.encode(text)) if stretches is None else b"".join(map(known.__getitem__, stretches))) + end
+            for doc, ids in zip(batch.column(0).to_pylist(), encoded(batch.column(1))):
                 total = len(ids) // 4
                 bounds = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                 for number, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
@@ -188,7 +199,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id") ->
 
     for number in range(EPOCHS):
         path = scratch_dir(spark, "packings")
-        state.repartition("_group", "island").mapInArrow(epoch(number), fields).write.parquet(path)
+        state.repartition(groups * ISLANDS, "_group", "island").mapInArrow(epoch(number), fields).write.parquet(path)
         evolved = spark.read.parquet(path)
         following = F.explode(F.array("island", ((F.col("island") + 1) % ISLANDS).cast("int"))).alias("island")
         state = (

@@ -32,6 +32,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -124,12 +125,26 @@ def unbroken_strings(text: str) -> list[tuple[int, int]]:
     return sorted({m.span() for whole in _UNBROKEN.finditer(text) for run in _RUNS for m in run.finditer(text, *whole.span())})
 
 
+def clear_of(taken: list[tuple[int, int]], spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Those of the sorted ``spans`` that overlap none of the ``taken`` ones.
+
+    Both go by start, so taken spans that end before a span are passed over for good.
+    """
+    taken, at, found = sorted(taken), 0, []
+    reach = list(accumulate((end for _, end in taken), max))
+    for start, end in spans:
+        while at < len(taken) and reach[at] <= start:
+            at += 1
+        if at == len(taken) or taken[at][0] >= end:
+            found.append((start, end))
+    return found
+
+
 def random_strings(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans of strings that look random, at the set false discovery rate; overlapping ones become one."""
     places: dict[str, list[tuple[int, int]]] = {}
-    for start, end in unbroken_strings(text):
-        if not any(s < end and start < e for s, e in taken):
-            places.setdefault(text[start:end], []).append((start, end))
+    for start, end in clear_of(taken, unbroken_strings(text)):
+        places.setdefault(text[start:end], []).append((start, end))
     tested = sorted((p, string) for string in places if (p := written_text_p_value(string)) is not None)
     good = [i for i, (p, _) in enumerate(tested, 1) if p <= FALSE_DISCOVERY_RATE * i / len(tested)]
     found: list[tuple[int, int]] = []

@@ -67,6 +67,13 @@ def test_embedding_links_equal_brute_force(spark):
     assert found == {i: (n, label[i]) for i, n in enumerate(links)}
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    data = [[1.0, 2.0, 3.0], [1.0, 0.0], [2.0, 4.0, 6.0], [5.0, 0.0], [0.0, 1.0], [-1.0]]
+    rows = spark.createDataFrame(list(enumerate(data)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_links.near_duplicates(rows).collect()}
+    assert found == {0: (1, 0), 1: (1, 1), 2: (1, 0), 3: (1, 1), 4: (0, 4), 5: (0, 5)}
+
+
 def test_packing_places_every_piece_once(spark, tmp_dir):
     rng = random.Random(5)
     texts = [None, ""] + [" ".join("tree" for _ in range(rng.randrange(1, 150))) for _ in range(200)]

@@ -89,7 +89,8 @@ def test_language_spans_of_mixed_text(spark):
     docs = spark.createDataFrame([(i, t * 8, x) for i, (t, x) in enumerate([(english, "en"), (german, "de")] * 5)], "doc_id long, text string, lang string")
     model = language.fit(docs)
     found = language.label_texts(model, [english * 3 + german * 6, "12 !", None, "вода и снег", english])
-    assert [x["lang_pred"] for x in found] == ["de", "und", "und", "und", "en"]
+    assert [x["lang_pred"] for x in found[:3]] == ["de", "und", "und"] and found[4]["lang_pred"] == "en"
+    assert found[3]["lang_pred"] in ("de", "en") and found[3]["score"] == 0
     assert [s["lang"] for s in found[0]["spans"]] == ["en", "de"]
     assert language.identify(rows(spark), model).count() == len(TEXTS)
 
@@ -138,3 +139,22 @@ def test_inclusion_scores_give_unbiased_totals(sampler):
     # Probability over inclusion sums to one on average, whatever was drawn.
     totals = [sum(2.718281828459045**log / share for _, log, share in sampler.sample("then", 3, seed)) for seed in range(3000)]
     assert abs(sum(totals) / len(totals) - 1) < 0.02
+
+
+def test_texts_in_unlearned_scripts_get_a_learned_language(spark):
+    learned = [(i, text, lang) for i in range(40) for text, lang in (("the cat and the dog", "en"), ("der Hund und die Katze", "de"))]
+    docs = spark.createDataFrame(learned, "doc_id long, text string, lang string")
+    model = language.fit(docs)
+    odd = spark.createDataFrame([(1, "Привет мир", None), (2, "12 !", None), (3, "the dog", None)], docs.schema)
+    found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(odd, model).collect()}
+    assert found[1][0] in ("de", "en") and found[1][1] == 0
+    assert found[2] == ("und", 0) and found[3] == ("en", 1)
+    assert [r.doc_id for r in language.keep_labelled(odd, model).collect()] == [3]
+
+
+def test_spans_clear_of_taken_ones_equal_a_plain_scan():
+    rng = random.Random(6)
+    some = lambda n: sorted((a, a + rng.randrange(1, 30)) for a in rng.choices(range(300), k=n))
+    for n in range(60):
+        taken, spans = some(n % 15), some(20)
+        assert secret_scan.clear_of(taken[::-1], spans) == [s for s in spans if not any(a < s[1] and s[0] < b for a, b in taken)]
