@@ -291,32 +291,51 @@ def _open_members(members: DataFrame) -> DataFrame:
     return members.join(hubs.where("outer > 0 AND apart"), "hub").where(needed).select("hub", "k", "n", "linked", "component")
 
 
+def _usual_ngrams(members: DataFrame, segments: DataFrame) -> DataFrame:
+    """``hub, usual``: n-grams that the hub lacks and several of an eighth of its members have.
+
+    Only the order of comparison depends on them, so a sample by hash will do.
+    """
+    some = members.where(F.pmod(F.xxhash64("k"), F.lit(8)) == 0)
+    own = _beside_hub(some, segments, F.array_except("grams", "hub_grams").alias("own"))
+    held = own.select("hub", F.explode("own").alias("gram")).groupBy("hub", "gram").agg(F.count(F.lit(1)).alias("n"))
+    return held.where("n > 1").groupBy("hub").agg(F.collect_list("gram").alias("usual"))
+
+
 def _links_beside_hubs(members: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """``a, b``: components with linked members of one hub, where at least one is not linked with the hub.
 
-    A member's difference from the hub lists the n-grams that the hub lacks first.
-    Unlike members have enough of those, so the hub's own n-grams, which all of them
-    lack, bring no pairs together. Two linked members differ in at most D n-grams, so the
-    first m that they share are among the first D + m of both lists. Pairs that share as many
-    are compared in coarse fragments, as members and hubs are.
+    A member's difference from the hub lists first the n-grams that the hub lacks, and
+    of these the usual ones among its members last. Unlike members have enough others, so
+    what most of them have or lack brings no pairs together. Two linked members differ in at most D n-grams: no more
+    can come before the first one that they share, and the first m that they share are among
+    the first D + m of both lists. Pairs that pass both tests are compared in coarse
+    fragments, as members and hubs are.
     """
     lists = F.struct(F.array_except("grams", "hub_grams").alias("own"), F.array_except("hub_grams", "grams").alias("missing"))
     parts = _beside_hub(members, segments, lists.alias("lists")).groupBy("hub", "k").agg(F.collect_list("lists").alias("lists"))
-    ordered = lambda name: F.sort_array(F.flatten(F.col(f"lists.{name}")))
-    differs = parts.select("hub", "k", F.concat(ordered("own"), ordered("missing")).alias("differs"))
+    parts = parts.join(_usual_ngrams(members, segments), "hub", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<long>")))
+    own, missing = F.flatten("lists.own"), F.flatten("lists.missing")
+    ordered = [F.sort_array(x) for x in (F.array_except(own, F.col("usual")), F.array_intersect(own, F.col("usual")), missing)]
+    differs = parts.select("hub", "k", F.concat(*ordered).alias("differs"))
     may_differ = lambda a, b: F.floor((a + b) * (100 - percent) / (100 + percent)).cast("int")
-    most = may_differ(F.col("n"), F.col("n") * 100 / percent)
-    early = members.join(differs, ["hub", "k"]).withColumn("shares", F.floor(most / 2).cast("int") + 1)
-    first = F.slice("differs", F.lit(1), most + F.col("shares"))
-    early = early.select("hub", "k", "n", "linked", "component", "shares", F.size("differs").alias("size"), F.explode(first).alias("gram"))
-    side = lambda df, x: df.select("hub", "gram", *[F.col(c).alias(f"{c}_{x}") for c in ("k", "n", "component", "shares", "size", "linked")])
-    a, b = side(early.where("NOT linked"), "a"), side(early, "b")
-    fits = (F.col("component_a") != F.col("component_b")) & (F.col("linked_b") | (F.col("k_a") < F.col("k_b")))
-    needed = F.least("shares_a", "shares_b", F.greatest("size_a", "size_b") - may_differ(F.col("n_a"), F.col("n_b")))
-    pairs = a.join(b, (a["hub"] == b["hub"]) & (a["gram"] == b["gram"]) & fits).groupBy(a["hub"], "k_a", "k_b").agg(
-        F.count(F.lit(1)).alias("shared"), F.first(needed).alias("needed"), F.first("component_a").alias("a"), F.first("component_b").alias("b")
+    members = members.join(differs, ["hub", "k"]).withColumn("most", may_differ(F.col("n"), F.col("n") * 100 / percent))
+    members = members.withColumn("shares", F.floor(F.col("most") / 2).cast("int") + 1).withColumn("size", F.size("differs"))
+    members = _stored(members.withColumn("early", F.slice("differs", F.lit(1), F.col("most") + F.col("shares"))).drop("differs"), "differences")
+
+    grams = members.select("hub", "k", "n", "linked", "component", F.posexplode(F.slice("early", F.lit(1), F.col("most") + 1)).alias("before", "gram"))
+    side = lambda df, x, *more: df.select("hub", *[F.col(c).alias(f"{c}_{x}") for c in ("k", "n", "component", *more)])
+    a, b = side(grams.where("NOT linked"), "a", "before", "gram", "linked"), side(grams, "b", "before", "gram", "linked")
+    fits = (
+        (F.col("component_a") != F.col("component_b"))
+        & (F.col("linked_b") | (F.col("k_a") < F.col("k_b")))
+        & (F.col("before_a") + F.col("before_b") <= may_differ(F.col("n_a"), F.col("n_b")))
     )
-    pairs = pairs.where("shared >= needed").groupBy(F.col("k_a").alias("k"), F.col("k_b").alias("hub")).agg(F.first("a").alias("a"), F.first("b").alias("b"))
+    pairs = a.join(b, (a["hub"] == b["hub"]) & (F.col("gram_a") == F.col("gram_b")) & fits).select(a["hub"], "k_a", "k_b").distinct()
+    full = pairs.join(side(members, "a", "shares", "size", "early"), ["hub", "k_a"]).join(side(members, "b", "shares", "size", "early"), ["hub", "k_b"])
+    needed = F.least("shares_a", "shares_b", F.greatest("size_a", "size_b") - may_differ(F.col("n_a"), F.col("n_b")))
+    full = full.where(F.size(F.array_intersect("early_a", "early_b")) >= needed)
+    pairs = full.groupBy(F.col("k_a").alias("k"), F.col("k_b").alias("hub")).agg(F.first("component_a").alias("a"), F.first("component_b").alias("b"))
     pairs = _stored(pairs, "pairs-beside-hubs")
     return pairs.join(_overlaps(pairs, segments), ["hub", "k"]).where(_alike(percent)).select("a", "b")
 
