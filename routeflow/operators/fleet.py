@@ -15,15 +15,16 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeflow.functions import telemetry as T
-from routeflow.operators.periods import periods
+from routeflow.operators.periods import periods, with_previous
 from routeflow.sources import keyed_table, log
 
 RECORD_ID = ["topic", "partition", "offset"]
 ARRIVAL = ["kafka_ts", "topic", "partition", "offset"]
+EARTH_RADIUS_KM = 6371.0
 STATE_ORDER = ["written_at", "batch_id"]
 
 
@@ -160,6 +161,29 @@ def driver_status_periods(valid: DataFrame, bucket_ms: int = 3_600_000) -> DataF
     )
 
 
+def great_circle_km(longitude_a: Column, latitude_a: Column, longitude_b: Column, latitude_b: Column) -> Column:
+    """Distance of two places in degrees on a sphere of the earth's mean radius."""
+    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
+    h = half(latitude_a, latitude_b) + F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b)) * half(longitude_a, longitude_b)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def driver_mileage(valid: DataFrame) -> DataFrame:
+    """Per driver and UTC day of event time: reports, and the distance from each report's predecessor.
+
+    Reports without a place on earth are left out. A driver's first report adds no distance;
+    the first one of a later day adds that from the last report before it.
+    """
+    day = F.expr("timeStamp div 86400000 - IF(timeStamp % 86400000 < 0, 1, 0)")
+    placed = valid.where(F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90)).withColumn("day", day)
+    hour = F.floor(F.col("timeStamp") / 3_600_000)
+    rows = with_previous(placed, ["driverId"], ["timeStamp", *ARRIVAL], hour, ["longitude", "latitude"])
+    step = great_circle_km(F.col("previous.longitude"), F.col("previous.latitude"), F.col("longitude"), F.col("latitude"))
+    return rows.groupBy("driverId", "day").agg(
+        F.count(F.lit(1)).alias("reports"), F.sum(F.when(F.col("previous").isNotNull(), step).otherwise(0.0)).alias("distance_km")
+    )
+
+
 def key_value_mismatch(valid_with_key: DataFrame) -> DataFrame:
     """Valid reports whose record key is missing or names another driver."""
     key_text = F.col("key").cast("string")

@@ -58,3 +58,21 @@ def periods(
     )
     columns = [*keys, F.col("_state").alias(state), "first", "last", "next", "rows"]
     return whole.select(*columns).unionByName(joined.select(*columns))
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, values: Sequence[str]) -> DataFrame:
+    """``df`` with ``previous``, the ``values`` of the row before each row of its key, NULL for the first.
+
+    Only the first row of a (key, bucket) looks beyond it, at the last rows of the
+    buckets before.
+    """
+    keys, cell = list(keys), [*keys, "_bucket"]
+    inside = Window.partitionBy(*cell).orderBy(*order)
+    rows = df.withColumn("_bucket", bucket)
+    rows = rows.withColumn("previous", F.lag(F.struct(*values)).over(inside)).withColumn("_first", F.row_number().over(inside) == 1)
+    # Three branches read these rows, so they are stored once.
+    rows = rows.checkpoint(eager=True)
+    last = rows.groupBy(*cell).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
+    carried = last.select(*cell, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("previous"))
+    firsts = rows.where("_first").drop("previous").join(carried, cell)
+    return rows.where("NOT _first").unionByName(firsts).drop("_bucket", "_first")

@@ -68,6 +68,10 @@ def driver_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.driver_status_periods(fleet.valid_reports(_feed(spark, data_dir)))
 
 
+def driver_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.driver_mileage(fleet.valid_reports(_feed(spark, data_dir), fields=["driverId", "timeStamp", "longitude", "latitude"]))
+
+
 def key_value_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.key_value_mismatch(fleet.valid_reports(_feed(spark, data_dir), extra=("key",), fields=["driverId"]))
 

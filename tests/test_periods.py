@@ -1,16 +1,20 @@
 """Periods against plain loops, with the rows of one key cut into many buckets."""
 
 import datetime as dt
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from routeflow.operators import topology
+from routeflow.operators import fleet, topology
 from routeflow.operators.periods import periods
 from routeflow.schemas import LINK_SCORES, MAINTENANCE, SCORE_UPDATES
 
 
+T0 = dt.datetime(2026, 3, 2)
+
+
 @pytest.mark.parametrize("width", [1, 7, 1000])
 def test_periods_equal_a_plain_loop(spark, width):
     rng = random.Random(width)
@@ -53,3 +57,34 @@ def test_outages_with_open_ends_and_tickets(spark):
         ("1", "B", hour(3)): (hour(4), False),
         ("2", "C", hour(1)): (hour(2), False),
     }
+
+
+def test_mileage_equals_a_plain_loop(spark):
+    rng = random.Random(3)
+    day = 86_400_000
+    rows = [
+        ("t", 0, n, T0, driver, rng.randrange(-2 * day, 3 * day), rng.choice([rng.uniform(-180, 180), 181.0, float("nan")] + [5.0] * 6), rng.uniform(-90, 90))
+        for n, driver in enumerate(rng.choices([1, 2, 2, 2], k=300))
+    ]
+    rows += [("t", 0, 900, T0, 3, -1, 0.0, 0.0), ("t", 0, 901, T0, 3, 0, 0.0, 1.0)]
+    given = spark.createDataFrame(rows, "topic string, partition int, offset long, kafka_ts timestamp, driverId long, timeStamp long, longitude double, latitude double")
+
+    def distance(a, b):
+        """By the angle between two vectors, not by the half-angle formula."""
+        v, w = (
+            (math.cos(math.radians(lat)) * math.cos(math.radians(lon)), math.cos(math.radians(lat)) * math.sin(math.radians(lon)), math.sin(math.radians(lat)))
+            for lon, lat in (a, b)
+        )
+        return 6371 * math.atan2(math.hypot(v[1] * w[2] - v[2] * w[1], v[2] * w[0] - v[0] * w[2], v[0] * w[1] - v[1] * w[0]), sum(x * y for x, y in zip(v, w)))
+
+    want, last = {}, {}
+    for _, _, n, _, driver, at, lon, lat in sorted(rows, key=lambda r: (r[4], r[5], r[2])):
+        if -180 <= lon <= 180:
+            count, km = want.get((driver, at // day), (0, 0.0))
+            want[driver, at // day] = count + 1, km + (distance(last[driver], (lon, lat)) if driver in last else 0)
+            last[driver] = lon, lat
+    found = {(r.driverId, r.day): (r.reports, r.distance_km) for r in fleet.driver_mileage(given).collect()}
+    assert found.keys() == want.keys()
+    for key, (count, km) in want.items():
+        assert found[key] == (count, pytest.approx(km, abs=1e-6))
+    assert found[3, 0][1] == pytest.approx(111.19493, abs=1e-4)
