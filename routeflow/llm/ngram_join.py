@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,7 @@ COUNTER_BLOCK = 1 << 12
 RARE_SHARE = 0.6
 ROWS_PER_BATCH = 1 << 18
 HEAVY_SETS = 1000
+HUB_ROUNDS = 6
 
 
 def ngram_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -336,8 +337,32 @@ def _links_beside_hubs(members: DataFrame, segments: DataFrame, percent: int) ->
     needed = F.least("shares_a", "shares_b", F.greatest("size_a", "size_b") - may_differ(F.col("n_a"), F.col("n_b")))
     full = full.where(F.size(F.array_intersect("early_a", "early_b")) >= needed)
     pairs = full.groupBy(F.col("k_a").alias("k"), F.col("k_b").alias("hub")).agg(F.first("component_a").alias("a"), F.first("component_b").alias("b"))
-    pairs = _stored(pairs, "pairs-beside-hubs")
-    return pairs.join(_overlaps(pairs, segments), ["hub", "k"]).where(_alike(percent)).select("a", "b")
+    return _links_in_rounds(_stored(pairs, "pairs-beside-hubs"), segments, percent)
+
+
+def _links_in_rounds(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links that connect the same components as all links among the ``pairs`` (``k, hub, a, b``).
+
+    In each round every set is compared with the smallest one it is paired with, which
+    gathers sets that are alike around few of them. Pairs that are connected by then need no
+    comparison. After some rounds all pairs that are left are compared.
+    """
+    linked = lambda some: some.join(_overlaps(some, segments), ["hub", "k"]).where(_alike(percent)).select("a", "b")
+    turn = lambda some: some.select(F.col("hub").alias("k"), F.col("k").alias("hub"), F.col("b").alias("a"), F.col("a").alias("b"))
+    found = []
+    for _ in range(HUB_ROUNDS):
+        if not pairs.limit(1).count():
+            break
+        first = pairs.unionByName(turn(pairs)).groupBy("k").agg(F.min(F.struct("hub", "a", "b")).alias("p"))
+        first = _stored(first.select("k", "p.*"), "first-partners")
+        found.append(_stored(linked(first), "links-beside-hubs"))
+        groups = connected_components(found[-1])
+        for end in ("a", "b"):
+            top = groups.select(F.col("node").alias(end), F.col("component").alias("top"))
+            pairs = pairs.join(top, end, "left").withColumn(end, F.coalesce("top", end)).drop("top")
+        compared = first.unionByName(turn(first)).select("k", "hub").distinct()
+        pairs = _stored(pairs.where("a <> b").join(compared, ["k", "hub"], "left_anti").select("k", "hub", "a", "b"), "pairs-beside-hubs")
+    return reduce(DataFrame.unionByName, [*found, linked(pairs)])
 
 
 def _with_classes(table: DataFrame, classes: DataFrame) -> DataFrame:
