@@ -155,6 +155,18 @@ def relax(
     return best.where(F.col("cost").isNotNull()).select(*group, *ROUTE_FIELDS)
 
 
+def zero_routes(routers: DataFrame) -> DataFrame:
+    """The route of no hops from every router to itself."""
+    return routers.select(
+        F.col("router").alias("source"),
+        F.col("router").alias("dest"),
+        F.lit(0).cast("long").alias("cost"),
+        F.lit(0).alias("hops"),
+        F.array(F.col("router")).alias("path"),
+        F.array().cast("array<string>").alias("links"),
+    )
+
+
 def routes_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Best routes from every router in ``sources(router)`` over ``edges``.
 
@@ -164,14 +176,7 @@ def routes_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     # Each source's zero-length route is settled from the start (no route
     # back to it can be better), and its one-hop routes form the first
     # frontier, which saves the round that would only expand the sources.
-    selves = sources.select(
-        F.col("router").alias("source"),
-        F.col("router").alias("dest"),
-        F.lit(0).cast("long").alias("cost"),
-        F.lit(0).alias("hops"),
-        F.array(F.col("router")).alias("path"),
-        F.array().cast("array<string>").alias("links"),
-    )
+    selves = zero_routes(sources)
     first = sources.join(edges, sources["router"] == edges["src"]).select(
         F.col("router").alias("source"),
         F.col("dst").alias("dest"),

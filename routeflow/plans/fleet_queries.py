@@ -295,4 +295,4 @@ def streaming_reroute(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{run}/checkpoint",
     )
     jobs.wait(q)
-    return stream_reroute.read_newest(spark, f"{run}/alternates")
+    return stream_reroute.read_newest(spark, f"{run}/alternates").drop("alt_hops", "alt_links", "alt_routers")

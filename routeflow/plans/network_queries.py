@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeflow.operators import limits, paths, reroute, topology
+from routeflow.operators import limits, paths, reroute, standby, topology
+from routeflow.plans import route_history as history
 from routeflow.plans import routing
 from routeflow.session import scratch_dir
 from routeflow.sources.tables import read_table
@@ -211,6 +212,17 @@ def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.route_changes(before, after)
 
 
+def route_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores, updates = read_table(spark, data_dir, "link_scores"), read_table(spark, data_dir, "score_updates")
+    return history.route_history_job(spark, scores, updates, scratch_dir(spark, "route-history"))
+
+
+def standby_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    live = _live(spark, data_dir)
+    found = standby.standby_routes(read_table(spark, data_dir, "route_requests"), paths.all_pairs_routes(live), live)
+    return routing.write_route_table(routing.standby_rows(found), scratch_dir(spark, "standby-table"))
+
+
 def stale_routes(
     spark: SparkSession,
     data_dir: str,

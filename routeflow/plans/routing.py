@@ -29,14 +29,15 @@ def live_graph(link_scores: DataFrame) -> DataFrame:
     return topology.live_links(topology.link_edges(link_scores))
 
 
-def current_routes(routes: DataFrame, as_of_ms: int) -> DataFrame:
-    """Rows of the current route table: ``id, date, sourceRouter, destRouter, path``."""
+def current_routes(routes: DataFrame, as_of_ms: int, more: tuple[str | Column, ...] = ()) -> DataFrame:
+    """Rows of the current route table: ``id, date, sourceRouter, destRouter, path``, and any columns named in ``more``."""
     return routes.select(
         F.concat_ws("_", "source", "dest").alias("id"),
         F.lit(as_of_ms).cast("long").alias("date"),
         F.col("source").alias("sourceRouter"),
         F.col("dest").alias("destRouter"),
         F.array_join("path", ROUTE_SEPARATOR).alias("path"),
+        *more,
     )
 
 
@@ -67,6 +68,12 @@ def alternate_rows(
     )
 
 
+def standby_rows(pairs: DataFrame) -> DataFrame:
+    """Rows of the standby route table, keyed by router pair."""
+    joined = [F.array_join(c, ROUTE_SEPARATOR).alias(c) for c in ("path", "standby_path")]
+    return pairs.select(*ROUTE_TABLE_KEY, "requests", "cost", joined[0], "standby_cost", joined[1])
+
+
 def write_route_table(rows: DataFrame, table_dir: str) -> DataFrame:
     """Upsert one run's rows and read them back.
 

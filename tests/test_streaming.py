@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from routeflow.functions import telemetry as T
@@ -157,7 +158,8 @@ def test_stream_queries_on_tables(spark):
     assert relayed.count() == fleet.valid_reports(valid).count()
 
 
-def test_streaming_reroute_restarts_from_checkpoint(spark, tmp_dir):
+@pytest.mark.parametrize("repair_up_to", [0, 9])
+def test_streaming_reroute_restarts_from_checkpoint(spark, tmp_dir, repair_up_to):
     base = spark.createDataFrame(
         [("1", "A", 0, 0, 1), ("1", "B", 0, 0, 1), ("2", "B", 0, 0, 1), ("2", "C", 0, 0, 1),
          ("3", "A", 0, 0, 5), ("3", "C", 0, 0, 5)],
@@ -176,7 +178,7 @@ def test_streaming_reroute_restarts_from_checkpoint(spark, tmp_dir):
         applied += rows
         updates = spark.readStream.schema(SCORE_UPDATES).parquet(src + "/*/*.parquet")
         q = stream_reroute.streaming_reroute(
-            spark, updates, base, f"{out}/scores", f"{out}/routes", f"{out}/alts", f"{out}/ck"
+            spark, updates, base, f"{out}/scores", f"{out}/routes", f"{out}/alts", f"{out}/ck", repair_up_to=repair_up_to
         )
         jobs.wait(q)
         got = {
