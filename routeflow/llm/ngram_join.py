@@ -310,7 +310,8 @@ def _links_beside_hubs(members: DataFrame, segments: DataFrame, percent: int) ->
     of these the usual ones among its members last. Unlike members have enough others, so
     what most of them have or lack brings no pairs together. Two linked members differ in at most D n-grams: no more
     can come before the first one that they share, and the first m that they share are among
-    the first D + m of both lists. Pairs that pass both tests are compared in coarse
+    the first D + m of both lists. What is in one list only is what they differ in, which is
+    known but for the ends of long lists. Pairs that pass all tests are compared in coarse
     fragments, as members and hubs are.
     """
     lists = F.struct(F.array_except("grams", "hub_grams").alias("own"), F.array_except("hub_grams", "grams").alias("missing"))
@@ -322,7 +323,7 @@ def _links_beside_hubs(members: DataFrame, segments: DataFrame, percent: int) ->
     may_differ = lambda a, b: F.floor((a + b) * (100 - percent) / (100 + percent)).cast("int")
     members = members.join(differs, ["hub", "k"]).withColumn("most", may_differ(F.col("n"), F.col("n") * 100 / percent))
     members = members.withColumn("shares", F.floor(F.col("most") / 2).cast("int") + 1).withColumn("size", F.size("differs"))
-    members = _stored(members.withColumn("early", F.slice("differs", F.lit(1), F.col("most") + F.col("shares"))).drop("differs"), "differences")
+    members = _stored(members.withColumn("early", F.slice("differs", F.lit(1), 3 * F.col("most") + F.col("shares"))).drop("differs"), "differences")
 
     grams = members.select("hub", "k", "n", "linked", "component", F.posexplode(F.slice("early", F.lit(1), F.col("most") + 1)).alias("before", "gram"))
     side = lambda df, x, *more: df.select("hub", *[F.col(c).alias(f"{c}_{x}") for c in ("k", "n", "component", *more)])
@@ -333,9 +334,16 @@ def _links_beside_hubs(members: DataFrame, segments: DataFrame, percent: int) ->
         & (F.col("before_a") + F.col("before_b") <= may_differ(F.col("n_a"), F.col("n_b")))
     )
     pairs = a.join(b, (a["hub"] == b["hub"]) & (F.col("gram_a") == F.col("gram_b")) & fits).select(a["hub"], "k_a", "k_b").distinct()
-    full = pairs.join(side(members, "a", "shares", "size", "early"), ["hub", "k_a"]).join(side(members, "b", "shares", "size", "early"), ["hub", "k_b"])
-    needed = F.least("shares_a", "shares_b", F.greatest("size_a", "size_b") - may_differ(F.col("n_a"), F.col("n_b")))
-    full = full.where(F.size(F.array_intersect("early_a", "early_b")) >= needed)
+    more = ("most", "shares", "size", "early")
+    full = pairs.join(side(members, "a", *more), ["hub", "k_a"]).join(side(members, "b", *more), ["hub", "k_b"])
+    differ = may_differ(F.col("n_a"), F.col("n_b"))
+    start = lambda x: F.slice(f"early_{x}", F.lit(1), F.col(f"most_{x}") + F.col(f"shares_{x}"))
+    needed = F.least("shares_a", "shares_b", F.greatest("size_a", "size_b") - differ)
+    # Any n-gram after the stored start of a list may be shared.
+    unknown = F.col("size_a") - F.size("early_a") + F.col("size_b") - F.size("early_b")
+    shared = F.size(F.array_intersect("early_a", "early_b")) + unknown
+    full = full.where(F.size(F.array_intersect(start("a"), start("b"))) >= needed)
+    full = full.where(F.col("size_a") + F.col("size_b") - 2 * shared <= differ)
     pairs = full.groupBy(F.col("k_a").alias("k"), F.col("k_b").alias("hub")).agg(F.first("component_a").alias("a"), F.first("component_b").alias("b"))
     return _links_in_rounds(_stored(pairs, "pairs-beside-hubs"), segments, percent)
 
