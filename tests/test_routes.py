@@ -398,3 +398,31 @@ def test_route_rows_of_an_equal_date_are_kept(spark, tmp_dir):
     table = routing.read_route_table(spark, f"{tmp_dir}/routes", routing.ROUTE_TABLE_KEY)
     rows = {(r.sourceRouter, r.destRouter): r.path for r in table.collect()}
     assert rows["A", "C"] == "A::C" and rows["A", "E"] == "A::B::D::E" and len(rows) == 12
+
+
+def test_rounds_need_one_shuffle_between_stores(spark, monkeypatch):
+    names = [f"R{i:02d}" for i in range(12)]
+    edges = spark.createDataFrame([(a, b, a + b, 1) for a, b in zip(names, names[1:])], "src string, dst string, linkid string, cost long")
+    plans, settle = [], paths.settle
+
+    def watched(df, *measures):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return settle(df, *measures)
+
+    monkeypatch.setattr(paths, "settle", watched)
+    routes = paths.routes_from(spark.createDataFrame([(n,) for n in names], "router string"), edges)
+    assert routes.count() == 66
+    rounds = plans[1:]
+    assert len(rounds) <= 3
+    assert all(p.count("Exchange hashpartitioning(source") == 1 for p in rounds)
+
+
+def test_detours_start_from_one_row_per_failure_and_route(spark, monkeypatch):
+    live = routing.live_graph(scores_from_edges(spark, SIX))
+    routes = paths.all_pairs_routes(live)
+    ridden = reroute.route_hops(routes).select("linkid", F.col("hop_src").alias("src"), F.col("hop_dst").alias("dst")).distinct()
+    impacted = reroute.impacted_routes(routes, ridden)
+    seeds, relax = [], paths.relax
+    monkeypatch.setattr(paths, "relax", lambda start, *a, **b: seeds.append(start.count()) or relax(start, *a, **b))
+    reroute.reroute(routes, live, impacted).count()
+    assert seeds == [impacted.count()]
