@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeflow.session import scratch_dir
-
-
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    """The rows written to the shared scratch folder and read back, which cuts the lineage."""
-    path = scratch_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from routeflow.session import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,26 +22,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     an empty table gives an empty result.
     """
     edges = edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
-    edges = _stored(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
+    edges = stored(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     found = nodes.select("node", F.col("node").alias("component"))
     edges = edges.where("a < b")
     while edges.limit(1).count():
         both = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
         up = both.groupBy(F.col("e.a").alias("node")).agg(F.min("e.b").alias("near"))
-        up = _stored(up.select("node", F.least("node", "near").alias("up")), "pointers")
+        up = stored(up.select("node", F.least("node", "near").alias("up")), "pointers")
         while True:
             above = up.select(F.col("node").alias("up"), F.col("up").alias("top"))
             raised = up.join(above, "up").select("node", F.col("top").alias("up"), (F.col("top") < F.col("up")).alias("moved"))
-            raised = _stored(raised, "pointers")
+            raised = stored(raised, "pointers")
             up = raised.select("node", "up")
             if not raised.where("moved").limit(1).count():
                 break
         top = lambda name: up.select(F.col("node").alias(name), F.col("up").alias(f"{name}_up"))
-        found = _stored(
+        found = stored(
             found.join(top("component"), "component", "left").select("node", F.coalesce("component_up", "component").alias("component")),
             "components",
         )
         moved = edges.join(top("a"), "a").join(top("b"), "b").where("a_up <> b_up")
-        edges = _stored(moved.select(F.least("a_up", "b_up").alias("a"), F.greatest("a_up", "b_up").alias("b")).distinct(), "edges")
+        edges = stored(moved.select(F.least("a_up", "b_up").alias("a"), F.greatest("a_up", "b_up").alias("b")).distinct(), "edges")
     return found

@@ -34,7 +34,7 @@ from pyspark.sql.window import Window
 
 from routeflow.llm.components import connected_components
 from routeflow.llm.words import find_words, hash_words, mix, text_slices
-from routeflow.session import scratch_dir
+from routeflow.session import stored
 
 WORDS = 5
 PERCENT = 80
@@ -144,12 +144,6 @@ def fragment_hashes(grams: np.ndarray, levels: Levels, common: np.ndarray) -> np
     return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = scratch_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _set_table(docs: DataFrame, words: int) -> DataFrame:
     """``id, k, n``: each document's set identity and size."""
 
@@ -254,7 +248,7 @@ def _hubs(fragments: DataFrame) -> DataFrame:
     """``k, hub``: each set with the hubs of its shared fragments."""
     group = Window.partitionBy("fragment")
     shared = fragments.withColumn("low", F.min("k").over(group)).withColumn("high", F.max("k").over(group))
-    shared = _stored(shared.where("low < high").select("fragment", "k").distinct(), "shared-fragments")
+    shared = stored(shared.where("low < high").select("fragment", "k").distinct(), "shared-fragments")
     weights = shared.groupBy("k").agg(F.count(F.lit(1)).alias("weight"))
     best = F.max(F.struct("weight", "k")).over(group)["k"]
     return shared.join(weights, "k").withColumn("hub", best).where("k <> hub").select("k", "hub").distinct()
@@ -323,7 +317,7 @@ def _links_beside_hubs(members: DataFrame, segments: DataFrame, percent: int) ->
     may_differ = lambda a, b: F.floor((a + b) * (100 - percent) / (100 + percent)).cast("int")
     members = members.join(differs, ["hub", "k"]).withColumn("most", may_differ(F.col("n"), F.col("n") * 100 / percent))
     members = members.withColumn("shares", F.floor(F.col("most") / 2).cast("int") + 1).withColumn("size", F.size("differs"))
-    members = _stored(members.withColumn("early", F.slice("differs", F.lit(1), 3 * F.col("most") + F.col("shares"))).drop("differs"), "differences")
+    members = stored(members.withColumn("early", F.slice("differs", F.lit(1), 3 * F.col("most") + F.col("shares"))).drop("differs"), "differences")
 
     grams = members.select("hub", "k", "n", "linked", "component", F.posexplode(F.slice("early", F.lit(1), F.col("most") + 1)).alias("before", "gram"))
     side = lambda df, x, *more: df.select("hub", *[F.col(c).alias(f"{c}_{x}") for c in ("k", "n", "component", *more)])
@@ -345,7 +339,7 @@ def _links_beside_hubs(members: DataFrame, segments: DataFrame, percent: int) ->
     full = full.where(F.size(F.array_intersect(start("a"), start("b"))) >= needed)
     full = full.where(F.col("size_a") + F.col("size_b") - 2 * shared <= differ)
     pairs = full.groupBy(F.col("k_a").alias("k"), F.col("k_b").alias("hub")).agg(F.first("component_a").alias("a"), F.first("component_b").alias("b"))
-    return _links_in_rounds(_stored(pairs, "pairs-beside-hubs"), segments, percent)
+    return _links_in_rounds(stored(pairs, "pairs-beside-hubs"), segments, percent)
 
 
 def _links_in_rounds(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
@@ -362,14 +356,14 @@ def _links_in_rounds(pairs: DataFrame, segments: DataFrame, percent: int) -> Dat
         if not pairs.limit(1).count():
             break
         first = pairs.unionByName(turn(pairs)).groupBy("k").agg(F.min(F.struct("hub", "a", "b")).alias("p"))
-        first = _stored(first.select("k", "p.*"), "first-partners")
-        found.append(_stored(linked(first), "links-beside-hubs"))
+        first = stored(first.select("k", "p.*"), "first-partners")
+        found.append(stored(linked(first), "links-beside-hubs"))
         groups = connected_components(found[-1])
         for end in ("a", "b"):
             top = groups.select(F.col("node").alias(end), F.col("component").alias("top"))
             pairs = pairs.join(top, end, "left").withColumn(end, F.coalesce("top", end)).drop("top")
         compared = first.unionByName(turn(first)).select("k", "hub").distinct()
-        pairs = _stored(pairs.where("a <> b").join(compared, ["k", "hub"], "left_anti").select("k", "hub", "a", "b"), "pairs-beside-hubs")
+        pairs = stored(pairs.where("a <> b").join(compared, ["k", "hub"], "left_anti").select("k", "hub", "a", "b"), "pairs-beside-hubs")
     return reduce(DataFrame.unionByName, [*found, linked(pairs)])
 
 
@@ -399,20 +393,20 @@ def similar_documents(
     Ids must be integers and unique; other columns are ignored.
     """
     docs = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    table = _stored(_set_table(docs, words), "sets")
+    table = stored(_set_table(docs, words), "sets")
     sets = table.where("n > 0").groupBy("k").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    stars = _stored(_hubs(_fragment_table(docs, words, percent)), "hubs")
+    stars = stored(_hubs(_fragment_table(docs, words, percent)), "hubs")
 
     used = stars.select(F.explode(F.array("k", "hub")).alias("k")).distinct().join(sets, "k").select("id")
-    segments = _stored(_segments(docs.join(used, "id", "left_semi"), words), "segments")
+    segments = stored(_segments(docs.join(used, "id", "left_semi"), words), "segments")
     members = _overlaps(stars, segments).select("hub", "k", "n", _alike(percent).alias("linked"), _alike(2 * percent - 100).alias("close"))
-    members = _stored(members, "members")
+    members = stored(members, "members")
 
     # Links with hubs connect most sets. Only sets of different components are still to be compared.
     near = connected_components(members.where("linked").select(F.col("hub").alias("a"), F.col("k").alias("b")))
     near = near.select(F.col("node").alias("k"), "component")
     members = members.join(near, "k", "left").withColumn("component", F.coalesce("component", "k"))
-    wider = connected_components(_links_beside_hubs(_stored(_open_members(members), "open-members"), segments, percent))
+    wider = connected_components(_links_beside_hubs(stored(_open_members(members), "open-members"), segments, percent))
     wider = wider.select(F.col("node").alias("component"), F.col("component").alias("wider"))
     groups = sets.join(near, "k", "left").withColumn("component", F.coalesce("component", "k")).join(wider, "component", "left")
     groups = groups.select("k", "id", "copies", F.coalesce("wider", "component").alias("component"))
