@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from routeflow.operators import topology
-from routeflow.session import scratch_dir, write_freeing
+from routeflow.session import in_partitions, scratch_dir, stored_in_partitions, write_freeing
 
 # Edge tables up to this many rows are broadcast to the frontier join; larger
 # ones are joined with a shuffle.
@@ -40,16 +40,20 @@ ROUNDS_PER_STORE = 6
 ROUTE_FIELDS = ["cost", "hops", "path", "links"]
 
 
-def settle(df: DataFrame, *measures) -> tuple[DataFrame, dict]:
+def settle(df: DataFrame, *measures, together: Sequence[str] = ()) -> tuple[DataFrame, dict]:
     """Store a table in the shared folder for intermediate tables and read it back.
 
     This cuts the lineage, so later rounds do not replay earlier ones, and a lost
     executor costs no recomputation. Columnar files hold the names that routes
     repeat once per file. The measures are computed by the same job and returned by name.
+    Rows that share a partition by the columns ``together`` still do when read back.
     """
     path = scratch_dir(df.sparkSession, "settled")
     obs = Observation()
-    write_freeing(df.observe(obs, F.count(F.lit(1)).alias("rows"), *measures), path)
+    watched = df.observe(obs, F.count(F.lit(1)).alias("rows"), *measures)
+    if together:
+        return stored_in_partitions(watched, path, together), obs.get
+    write_freeing(watched, path)
     return df.sparkSession.read.schema(df.schema).parquet(path), obs.get
 
 
@@ -102,7 +106,6 @@ def relax(
         where none is known yet, and lie in partitions by ``together`` already.
     The rounds end by themselves; with ``max_rounds`` set, taking more raises.
     """
-    spark = seeds.sparkSession
     keys = list(keys)
     group = keys + ["dest"]
     scoped = prepared or scope is not None
@@ -164,20 +167,19 @@ def relax(
         return _reduce(merged, group, scoped)
 
     fresh = F.sum("_new").alias("fresh")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     best, rounds, stats = start, 0, {}
     while not stats or stats["fresh"]:
         if max_rounds is not None and stats and rounds >= max_rounds:
             raise RuntimeError(f"routes did not settle within {max_rounds} rounds")
-        if stats or not prepared:
-            best = best.repartition(partitions, *(together or group))
+        if not together or not (stats or prepared):
+            best = in_partitions(best, *(together or group))
         if not stats:
             best = _reduce(best, group, scoped)
         ahead = ROUNDS_PER_STORE if max_rounds is None else min(ROUNDS_PER_STORE, max_rounds - rounds)
         for _ in range(ahead):
             best = expand(best)
         rounds += ahead
-        best, stats = settle(best, fresh)
+        best, stats = settle(best, fresh, together=together)
 
     return best.where(F.col("cost").isNotNull()).select(*group, *ROUTE_FIELDS)
 

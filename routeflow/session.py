@@ -9,6 +9,7 @@ temporary folders are never used.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,19 +36,42 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def write_freeing(df: DataFrame, path: str) -> None:
+def _freeing(spark: SparkSession, write: Callable[[], None]) -> None:
     """Write a new table and delete the shuffle files of its job at once.
 
     Nothing reads them once the table is stored, but they would stay on disk until the
     driver happens to collect its garbage.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(FREE_SHUFFLES, None)
-    conf.set(FREE_SHUFFLES, "true")
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        write()
     finally:
-        conf.unset(FREE_SHUFFLES) if before is None else conf.set(FREE_SHUFFLES, before)
+        spark.conf.unset(FREE_SHUFFLES) if before is None else spark.conf.set(FREE_SHUFFLES, before)
+
+
+def write_freeing(df: DataFrame, path: str) -> None:
+    """Write a new table that leaves no shuffle files of its job behind."""
+    _freeing(df.sparkSession, lambda: df.write.parquet(path))
+
+
+def in_partitions(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows of equal ``keys`` in one partition; those that lie so already are not moved."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def stored_in_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Rows that lie :func:`in_partitions` by ``keys``, written to a new folder and read back the same way.
+
+    Only a named table remembers its buckets. The name goes at once; the files stay.
+    """
+    spark, name = df.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.write.format("parquet").option("path", path).bucketBy(buckets, *keys)
+    _freeing(spark, lambda: writer.saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

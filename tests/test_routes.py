@@ -405,16 +405,16 @@ def test_rounds_need_one_shuffle_between_stores(spark, monkeypatch):
     edges = spark.createDataFrame([(a, b, a + b, 1) for a, b in zip(names, names[1:])], "src string, dst string, linkid string, cost long")
     plans, settle = [], paths.settle
 
-    def watched(df, *measures):
+    def watched(df, *measures, **kept):
         plans.append(df._jdf.queryExecution().executedPlan().toString())
-        return settle(df, *measures)
+        return settle(df, *measures, **kept)
 
     monkeypatch.setattr(paths, "settle", watched)
     routes = paths.routes_from(spark.createDataFrame([(n,) for n in names], "router string"), edges)
     assert routes.count() == 66
     rounds = plans[1:]
-    assert len(rounds) <= 3
-    assert all(p.count("Exchange hashpartitioning(source") == 1 for p in rounds)
+    assert 1 < len(rounds) <= 3
+    assert [p.count("Exchange hashpartitioning(source") for p in rounds] == [1] + [0] * (len(rounds) - 1)
 
 
 def test_detours_start_from_one_row_per_failure_and_route(spark, monkeypatch):
