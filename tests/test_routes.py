@@ -426,3 +426,9 @@ def test_detours_start_from_one_row_per_failure_and_route(spark, monkeypatch):
     monkeypatch.setattr(paths, "relax", lambda start, *a, **b: seeds.append(start.count()) or relax(start, *a, **b))
     reroute.reroute(routes, live, impacted).count()
     assert seeds == [impacted.count()]
+
+
+def test_detours_are_paired_with_their_routes_without_a_shuffle(spark):
+    live = routing.live_graph(scores_from_edges(spark, SIX, unhealthy=[("3", "B")]))
+    pairs = reroute.rerouted_pairs(paths.all_pairs_routes(live), live, topology.unhealthy_links(live))
+    assert "Exchange hashpartitioning" not in pairs._jdf.queryExecution().executedPlan().toString()
