@@ -148,13 +148,14 @@ def stale_routes(
 
 def route_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Pairs whose best route appears, disappears or changes."""
-    old = before.select(
-        "source", "dest", F.col("cost").alias("old_cost"), F.array_join("path", ROUTE_SEPARATOR).alias("old_path")
+    # Both sides lie in partitions by source. A union keeps that for renamed keys, so the
+    # grouping moves neither side.
+    keys = [F.col("source").alias("from"), F.col("dest").alias("to")]
+    figures = lambda side: [F.col("cost").alias(f"{side}_cost"), F.array_join("path", ROUTE_SEPARATOR).alias(f"{side}_path")]
+    sides = before.select(*keys, *figures("old")).unionByName(after.select(*keys, *figures("new")), allowMissingColumns=True)
+    both = sides.groupBy(F.col("from").alias("source"), F.col("to").alias("dest")).agg(
+        *[F.max(c).alias(c) for c in ("old_cost", "old_path", "new_cost", "new_path")]
     )
-    new = after.select(
-        "source", "dest", F.col("cost").alias("new_cost"), F.array_join("path", ROUTE_SEPARATOR).alias("new_path")
-    )
-    both = old.join(new, ["source", "dest"], "full_outer")
     change = (
         F.when(F.col("old_path").isNull(), F.lit("added"))
         .when(F.col("new_path").isNull(), F.lit("removed"))

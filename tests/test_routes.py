@@ -432,3 +432,14 @@ def test_detours_are_paired_with_their_routes_without_a_shuffle(spark):
     live = routing.live_graph(scores_from_edges(spark, SIX, unhealthy=[("3", "B")]))
     pairs = reroute.rerouted_pairs(paths.all_pairs_routes(live), live, topology.unhealthy_links(live))
     assert "Exchange hashpartitioning" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_route_changes_move_neither_side(spark):
+    live = routing.live_graph(scores_from_edges(spark, SIX))
+    changes = routing.route_changes(paths.all_pairs_routes(live), paths.all_pairs_routes(live.where("linkid != '7'")))
+    assert "Exchange hashpartitioning" not in changes._jdf.queryExecution().executedPlan().toString()
+    assert {(r.source, r.dest): (r.change, r.old_path, r.new_path) for r in changes.collect()} == {
+        ("A", "F"): ("changed", "A::B::D::F", "A::B::F"),
+        ("B", "F"): ("changed", "B::D::F", "B::F"),
+        ("D", "F"): ("removed", "D::F", None),
+    }
