@@ -11,6 +11,7 @@ from routeflow.schemas import CAR_FEED, DRIVER_STATE, LINK_SCORES, SCORE_UPDATES
 from routeflow.sources import keyed_table, log, topic
 from routeflow.streaming import jobs
 from routeflow.streaming import reroute as stream_reroute
+from tests.test_session import scratch_folders
 
 T0 = dt.datetime(2026, 3, 2, 0, 0)
 
@@ -174,6 +175,7 @@ def test_streaming_reroute_restarts_from_checkpoint(spark, tmp_dir, repair_up_to
     out = os.path.join(tmp_dir, "run")
     applied = []
     for n, rows in enumerate(batches):
+        scratch = scratch_folders(spark)
         spark.createDataFrame(rows, SCORE_UPDATES).coalesce(1).write.parquet(os.path.join(src, f"b{n}"))
         applied += rows
         updates = spark.readStream.schema(SCORE_UPDATES).parquet(src + "/*/*.parquet")
@@ -181,6 +183,8 @@ def test_streaming_reroute_restarts_from_checkpoint(spark, tmp_dir, repair_up_to
             spark, updates, base, f"{out}/scores", f"{out}/routes", f"{out}/alts", f"{out}/ck", repair_up_to=repair_up_to
         )
         jobs.wait(q)
+        # What the solvers stored on the way to the tables is gone.
+        assert scratch_folders(spark) == scratch
         got = {
             (r.linkid, r.linkSrc, r.linkDst, r.sourceRouter, r.destRouter): (r.alt_cost, r.alt_path)
             for r in stream_reroute.read_newest(spark, f"{out}/alts").collect()
