@@ -267,6 +267,17 @@ def _overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     return parts.groupBy("hub", "k").agg(*[F.sum(c).alias(c) for c in ("n", "hub_n", "overlap")])
 
 
+def _overlaps_in_turn(pairs: DataFrame, segments: DataFrame) -> DataFrame:
+    """As :func:`_overlaps`, one coarse fragment after another.
+
+    Sets are shuffled to their partners, which takes more disk than the sets themselves.
+    The files of one fragment are gone before the next one is shuffled.
+    """
+    overlap = F.size(F.array_intersect("grams", "hub_grams")).alias("overlap")
+    parts = [stored(_beside_hub(pairs, segments.where(F.col("part") == i), overlap), "overlaps") for i in range(COUNT_FRAGMENTS)]
+    return reduce(DataFrame.unionByName, parts).groupBy("hub", "k").agg(*[F.sum(c).alias(c) for c in ("n", "hub_n", "overlap")])
+
+
 def _alike(percent: int) -> Column:
     return 100 * F.col("overlap") >= percent * (F.col("n") + F.col("hub_n") - F.col("overlap"))
 
@@ -398,8 +409,8 @@ def similar_documents(
     stars = stored(_hubs(_fragment_table(docs, words, percent)), "hubs")
 
     used = stars.select(F.explode(F.array("k", "hub")).alias("k")).distinct().join(sets, "k").select("id")
-    segments = stored(_segments(docs.join(used, "id", "left_semi"), words), "segments")
-    members = _overlaps(stars, segments).select("hub", "k", "n", _alike(percent).alias("linked"), _alike(2 * percent - 100).alias("close"))
+    segments = stored(_segments(docs.join(used, "id", "left_semi"), words), "segments", by=["part"])
+    members = _overlaps_in_turn(stars, segments).select("hub", "k", "n", _alike(percent).alias("linked"), _alike(2 * percent - 100).alias("close"))
     members = stored(members, "members")
 
     # Links with hubs connect most sets. Only sets of different components are still to be compared.

@@ -127,3 +127,18 @@ def test_near_copies_around_a_stranger_are_not_paired_twice(spark, monkeypatch):
     assert found == {i: label[distinct[frozenset(s)]] for i, s in enumerate(shingles)}
     # Links grow with the number of different texts, not with its square.
     assert sum(seen) < 8 * len(firsts)
+
+
+def test_sets_are_shuffled_to_their_partners_one_fragment_at_a_time(spark, monkeypatch):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words, "more"])), (3, " ".join(reversed(words)))]
+    shuffled, beside = [], ngram_join._beside_hub
+
+    def watched(pairs, segments, compared):
+        shuffled.append({r.part for r in segments.select("part").distinct().collect()})
+        return beside(pairs, segments, compared)
+
+    monkeypatch.setattr(ngram_join, "_beside_hub", watched)
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+    assert shuffled[: ngram_join.COUNT_FRAGMENTS] == [{i} for i in range(ngram_join.COUNT_FRAGMENTS)]
