monitor_several_logs: prepare each batch once for all logs

Symptom: every log that is written drops repeated deliveries by itself, does so again to find the sort ranges, and looks up the batch's offsets twice.
Evidence: on 2.4 million records of two topics it wrote 322 MB of shuffle data, read 483 MB and took 640 JVM CPU seconds a GB; the plans held 13 scans of cached rows.
Fix: repeated valid records are dropped before the batch is cached, and its offsets are looked up once for all logs. Raw keys and values are cached for invalid records only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1015 -> 1121 s, shuffle 3.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 24.59 -> 13.22 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4560 -> 4075 s, shuffle 20.83 -> 14.26 GB, spill 7.27 -> 0.00 GB, read 125.56 -> 79.55 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 470 -> 604 MB; with hot keys, at 1 GB of input CPU 1011 -> 1164 s, shuffle 3.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 24.59 -> 13.22 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -220,6 +220,17 @@ def relay_to_log(
     return relay_topics(spark, stream, {None: log_dir}, quarantine_dir, checkpoint, shards, trigger, after_batch)
 
 
+def _once_each(parsed: DataFrame) -> DataFrame:
+    """Parsed records, the valid ones once each and the invalid ones as often as they were delivered.
+
+    The raw key and value stay with invalid records only; of valid ones the report is enough.
+    """
+    invalid = F.col("error").isNotNull()
+    raw = {c: F.when(invalid, F.col(c)) for c in ("key", "value")}
+    delivery = F.when(invalid, F.monotonically_increasing_id())
+    return parsed.withColumns({**raw, "_delivery": delivery}).dropDuplicates([*fleet.RECORD_ID, "_delivery"]).drop("_delivery")
+
+
 def relay_topics(
     spark: SparkSession,
     stream: DataFrame,
@@ -233,7 +244,7 @@ def relay_topics(
     """Relay each topic to the log that ``logs`` names for it, in one stream; None stands for all topics."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = T.with_report(batch.select(*fleet.RECORD_ID, "kafka_ts", "key", "value")).persist()
+        parsed = _once_each(T.with_report(batch.select(*fleet.RECORD_ID, "kafka_ts", "key", "value"))).persist()
         try:
             bad = parsed.where(F.col("error").isNotNull())
             bad.write.mode("overwrite").parquet(_batch_dir(quarantine_dir, batch_id))
@@ -246,11 +257,13 @@ def relay_topics(
                 T.report_bytes(T.LOG_SEPARATOR).alias("value"),
                 F.lit(dt.datetime.now(dt.timezone.utc)).alias("ingest_ts"),
             )
-            records = records.withColumn("shard", log.shard_of(F.col("key"), shards)).dropDuplicates(SOURCE_ID)
+            records = records.withColumn("shard", log.shard_of(F.col("key"), shards))
+            offsets = log.offset_ranges(records)
             for topic, log_dir in logs.items():
                 chosen = records if topic is None else records.where(F.col("src_topic") == topic)
-                new = log.without_stored(chosen, log_dir, checkpoint, batch_id)
-                log.append(new, log_dir, ["kafka_ts", *SOURCE_ID], checkpoint, batch_id)
+                held = [r for r in offsets if topic in (None, r["topic"])]
+                new = log.without_stored(chosen, log_dir, checkpoint, batch_id, held)
+                log.append(new, log_dir, ["kafka_ts", *SOURCE_ID], checkpoint, batch_id, held if new is chosen else None)
         finally:
             parsed.unpersist()
         if after_batch:

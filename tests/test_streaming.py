@@ -308,3 +308,31 @@ def test_compacted_ingest_equals_plain_ingest(spark):
         assert rows == sorted(map(repr, fleet_queries.ingest_to_table(spark, d).collect()))
         latest = {r.driverId: r.topic for r in compacted.collect()}
         assert {i for i, t in latest.items() if t} == {r.driverId for r in fleet_queries.latest_by_key(spark, d).collect()}
+
+
+def test_relay_prepares_a_batch_once_for_all_logs(spark, tmp_dir, monkeypatch):
+    src, out = os.path.join(tmp_dir, "topic"), os.path.join(tmp_dir, "run")
+    ranges, plans = [], []
+    found, append = log.offset_ranges, log.append
+    monkeypatch.setattr(log, "offset_ranges", lambda df: ranges.append(df) or found(df))
+    plan = lambda df: df._jdf.queryExecution().withCachedData().toString()
+    monkeypatch.setattr(log, "append", lambda df, *a: plans.append(plan(df)) or append(df, *a))
+    # Made-up lines: valid and invalid ones, each delivered twice, and one record that comes back with another time.
+    lines = [(t, i, v) for t in ("a", "b", "c") for i, v in enumerate(["1,20,0.5,1,x", "2,5,0,NaN,y", "bad", None])]
+    stage(spark, src, "b0", lines + lines)
+    again = [("a", 0, 0, None, bytearray(b"1,20,0.5,1,x"), T0 + dt.timedelta(hours=3))]
+    spark.createDataFrame(again, CAR_FEED).write.parquet(os.path.join(src, "b1"))
+    logs = {name: f"{out}/{name}" for name in ("a", "b", "c")}
+    jobs.wait(jobs.relay_topics(spark, topic.read_topic_stream(spark, src + "/*/*.parquet"), logs, f"{out}/q", f"{out}/ck"))
+    for name, log_dir in logs.items():
+        stored = log.read_log(spark, log_dir).orderBy("seq").collect()
+        assert sorted((r.src_topic, r.src_offset) for r in stored) == [(name, 0), (name, 1)]
+        assert {bytes(r.value).decode() for r in stored} == {"1, 20, 0.5, 1.0, x", "2, 5, 0.0, NaN, y"}
+        assert [r.seq for r in stored] == [0, 1]
+    bad = spark.read.parquet(f"{out}/q").groupBy("topic", "offset", "value", "error").count().collect()
+    assert {(r.topic, r.offset, r.value and bytes(r.value), r["count"]) for r in bad} == {
+        (t, i, v, 2) for t in logs for i, v in ((2, b"bad"), (3, None))
+    }
+    # Repeats are gone before the batch is kept for all logs, and its offsets are looked up once.
+    assert len(plans) == 3 and len(ranges) == 1
+    assert all("InMemoryRelation" in p and "Aggregate" not in p.split("InMemoryRelation")[0] for p in plans)
