@@ -336,3 +336,18 @@ def test_relay_prepares_a_batch_once_for_all_logs(spark, tmp_dir, monkeypatch):
     # Repeats are gone before the batch is kept for all logs, and its offsets are looked up once.
     assert len(plans) == 3 and len(ranges) == 1
     assert all("InMemoryRelation" in p and "Aggregate" not in p.split("InMemoryRelation")[0] for p in plans)
+
+
+def test_relay_encodes_reports_when_they_are_stored(spark, tmp_dir, monkeypatch):
+    src, out = os.path.join(tmp_dir, "topic"), os.path.join(tmp_dir, "run")
+    sorted_columns, in_order = [], log.in_order
+    monkeypatch.setattr(log, "in_order", lambda df, order: sorted_columns.append(set(df.columns)) or in_order(df, order))
+    stage(spark, src, "b0", [("t", 1, "258, 20,-0.0,1e-7,a b"), ("t", 0, "-1,5,NaN,2,\u00e9")])
+    jobs.wait(jobs.relay_to_log(spark, topic.read_topic_stream(spark, src + "/*/*.parquet"), f"{out}/log", f"{out}/q", f"{out}/ck"))
+    stored = log.read_log(spark, f"{out}/log").orderBy("seq").collect()
+    assert [(r.src_offset, bytes(r.key).hex(), bytes(r.value).decode()) for r in stored] == [
+        (0, "ffffffffffffffff", "-1, 5, NaN, 2.0, \u00e9"),
+        (1, "0000000000000102", "258, 20, -0.0, 1.0E-7, a b"),
+    ]
+    # Text is made once, after the rows are sorted and moved.
+    assert len(sorted_columns) == 1 and not sorted_columns[0] & {"key", "value"}
