op12_hard_negatives: find the positives only once

Symptom: all anchors are compared with all rows three times, though two rounds are enough: one for positives, one for negatives.
Evidence: the plans held three grouped Arrow steps. The second round counts its anchors first, and that count ran the whole first round. On 51,282 vectors it took 1157 CPU seconds a GB and wrote 67 MB of shuffle data.
Fix: the positives of each anchor are stored and read back, both for the count and for the second round.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 294 -> 264 s, shuffle 0.12 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 12559 -> 8903 s, shuffle 7.10 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.04 GB, longest task 239 -> 217 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 0.6 GB of input CPU 266 -> 239 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from routeflow.session import scratch_dir
+from routeflow.session import scratch_dir, stored
 
 SCALE = 256
 ANCHORS_PER_TILE = 2048
@@ -177,7 +177,8 @@ def mine(
     near = _tiles(chosen, rows).groupBy(*tile).applyInArrow(_tile_positives(positives), "anchor_id long, positive_id long, score long")
     order = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "positive_id")
     near = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= positives)
-    opened = near.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("positive_id", "score")).alias("windows"))
+    # Stored, since the next tiles need its number of rows before the rows themselves.
+    opened = stored(near.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("positive_id", "score")).alias("windows")), "windows")
 
     found = _tiles(chosen.join(opened, "id"), rows).groupBy(*tile).applyInArrow(
         _tile_negatives(negatives, low, high), "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long"

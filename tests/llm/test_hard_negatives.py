@@ -2,6 +2,7 @@
 
 import math
 import random
+import tempfile
 
 import numpy as np
 import pytest
@@ -18,6 +19,24 @@ def test_strassen_is_exact(shape):
     assert (hard_negatives.strassen(a, b, leaf=4) == a @ b).all()
 
 
+def test_positives_are_found_once(spark, monkeypatch, tmp_path):
+    found = hard_negatives._tile_positives
+
+    def counted(keep):
+        run, folder = found(keep), str(tmp_path)
+
+        def once(table):
+            tempfile.mkstemp(dir=folder)
+            return run(table)
+
+        return once
+
+    monkeypatch.setattr(hard_negatives, "_tile_positives", counted)
+    rows = spark.createDataFrame([(i, [1.0, i / 9], i % 2) for i in range(20)], "vec_id long, embedding array<double>, label int")
+    assert hard_negatives.mine(rows, F.col("vec_id") % 5 == 0).count()
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def brute_force(rows, positives=5, negatives=3):
     whole = {i: (y, [math.floor(256 * x) for x in v]) for i, v, y in rows}
     found = []
