op12_hard_negatives: multiply the blocks of Strassen's method as floats where exact

Symptom: most Python time goes into products of small int64 matrices, for which numpy has no fast routine.
Evidence: in a profile of one tile (1,026 anchors, 4,096 rows) these products took 0.44 of 0.50 s for positives and 0.43 of 0.78 s for negatives.
Fix: the recursion is unchanged. Its smallest blocks are multiplied as floats if no sum can pass 2**53, up to which floats hold every whole number; other blocks stay integers.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 294 -> 264 s, shuffle 0.12 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 12559 -> 8903 s, shuffle 7.10 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.04 GB, longest task 239 -> 217 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 0.6 GB of input CPU 266 -> 239 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -29,6 +29,17 @@ STRIP = 256
 LEAF = 32
 
 
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` of int64 matrices, by the much faster product of floats if no sum can pass 2**53.
+
+    Up to there floats hold all whole numbers, so the result is the same.
+    """
+    largest = lambda x: max(int(x.max(initial=0)), -int(x.min(initial=0)))
+    if largest(a) * largest(b) * a.shape[1] > 2**53:
+        return a @ b
+    return (a.astype(np.float64) @ b.astype(np.float64)).astype(np.int64)
+
+
 def strassen(a: np.ndarray, b: np.ndarray, leaf: int = LEAF) -> np.ndarray:
     """The product of two int64 matrices, exact wherever it fits 64 bits.
 
@@ -36,7 +47,7 @@ def strassen(a: np.ndarray, b: np.ndarray, leaf: int = LEAF) -> np.ndarray:
     """
     (m, k), n = a.shape, b.shape[1]
     if min(m, k, n) <= leaf:
-        return a @ b
+        return _product(a, b)
     a = np.pad(a, ((0, m % 2), (0, k % 2)))
     b = np.pad(b, ((0, k % 2), (0, n % 2)))
     i, j, l = a.shape[0] // 2, a.shape[1] // 2, b.shape[1] // 2

@@ -19,6 +19,14 @@ def test_strassen_is_exact(shape):
     assert (hard_negatives.strassen(a, b, leaf=4) == a @ b).all()
 
 
+@pytest.mark.parametrize("size", [1, 2**25, 2**26, 2**27 + 1, 2**40, 2**62, -(2**63)])
+def test_products_are_exact_at_every_size(size):
+    a, b = np.array([[size, 1, -1], [1, size, size]]), np.array([[size, 3], [1, size], [-1, 1 - size if size > 0 else 1]])
+    assert (hard_negatives.strassen(a, b) == a @ b).all()
+    assert hard_negatives.strassen(a, b).dtype == np.int64
+    assert hard_negatives.strassen(a[:0], b).shape == (0, 2)
+
+
 def test_positives_are_found_once(spark, monkeypatch, tmp_path):
     found = hard_negatives._tile_positives
 
